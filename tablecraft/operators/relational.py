@@ -254,3 +254,45 @@ def with_row_index(
         (F.col("_offset") + F.col("_local")).cast("bigint").alias(index_col),
         *df.columns,
     )
+
+
+def running_totals(
+    df: DataFrame,
+    order: Sequence[Column],
+    sum_cols: Sequence[str],
+    seq_col: str = "seq",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Cumulative sums of ``sum_cols`` and a 1-based ``seq`` in a total order.
+
+    ``order`` must be a total order (unique keys). The rows are split into
+    key ranges; each range computes local running sums in parallel, the
+    ranges' totals (one row per range) give exclusive prefix offsets, and the
+    offsets are broadcast back. No step holds all rows in one task.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part").orderBy(*order)
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select(
+        "*",
+        F.row_number().over(w).cast("long").alias("_lseq"),
+        *[F.sum(c).over(frame).alias(f"_run_{c}") for c in sum_cols],
+    ).checkpoint(eager=True)
+    part = local.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_pcnt"), *[F.sum(c).alias(f"_ptot_{c}") for c in sum_cols]
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part.select(
+        "_part",
+        F.coalesce(F.sum("_pcnt").over(before), F.lit(0)).alias("_oseq"),
+        *[F.coalesce(F.sum(f"_ptot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
+          for c in sum_cols],
+    )
+    j = local.join(F.broadcast(offsets), "_part")
+    return j.select(
+        *df.columns,
+        (F.col("_lseq") + F.col("_oseq")).alias(seq_col),
+        *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sum_cols],
+    )
