@@ -143,14 +143,16 @@ def hashed_term_frequencies(spark: SparkSession, base_dir: str, buckets: int = 1
     return cells.filter(F.col("n") > 0).select("message_id", F.col("bucket").cast("int"), "n")
 
 
-def learn_vocabulary(tokens: DataFrame, vocab_size: int = VOCAB_SIZE, min_df: int = 1) -> DataFrame:
+def learn_vocabulary(
+    tokens: DataFrame, vocab_size: int = VOCAB_SIZE, min_df: int = 1, id_col: str = "message_id"
+) -> DataFrame:
     """Terms ranked by total occurrences (ties by term), at most ``vocab_size``.
 
     Returns (term, term_index). The sort-with-limit is a distributed top-k;
     only the kept vocabulary, bounded by ``vocab_size``, is numbered.
     """
-    per_doc = tokens.select("message_id", F.explode("tokens").alias("term")).groupBy(
-        "message_id", "term"
+    per_doc = tokens.select(id_col, F.explode("tokens").alias("term")).groupBy(
+        id_col, "term"
     ).agg(F.count(F.lit(1)).alias("n"))
     stats = per_doc.groupBy("term").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("df"))
     top = (
