@@ -296,3 +296,50 @@ def running_totals(
         (F.col("_lseq") + F.col("_oseq")).alias(seq_col),
         *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sum_cols],
     )
+
+
+def rebalance(df: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Spread rows over ``n`` partitions, hashed on ``keys`` when given; with
+    no keys and fewer target partitions, merge partitions without a shuffle."""
+    if keys:
+        return df.repartition(n, *keys)
+    if n < df.rdd.getNumPartitions():
+        return df.coalesce(n)
+    return df.repartition(n)
+
+
+def range_layout(df: DataFrame, n: int, key: str) -> DataFrame:
+    """Lay rows out in ``n`` non-overlapping ranges of ``key`` (sampled bounds)."""
+    return df.repartitionByRange(n, key)
+
+
+def partition_profile(df: DataFrame) -> DataFrame:
+    """Rows per partition, as a skew report; empty partitions have no row."""
+    return df.groupBy(F.spark_partition_id().alias("partition")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+# Lookup tables above this many rows are joined by shuffle instead of broadcast.
+LOOKUP_BROADCAST_ROWS = 5_000_000
+
+
+def lookup(df: DataFrame, dim: DataFrame, key: str, missing: str = "null") -> DataFrame:
+    """Enrich ``df`` from a lookup table keyed by ``key``.
+
+    The lookup table's size is checked: below the bound it is broadcast,
+    otherwise joined by shuffle. ``missing='error'`` fails the job on a key
+    with no entry, with the key in the message; ``'null'`` leaves nulls.
+    """
+    n = dim.count()
+    side = F.broadcast(dim) if n <= LOOKUP_BROADCAST_ROWS else dim
+    marked = side.withColumn("_found", F.lit(True))
+    out = df.join(marked, key, "left")
+    if missing == "error":
+        # A filter on the check keeps it in the plan even though the column is dropped.
+        check = F.when(
+            F.col("_found").isNull(),
+            F.raise_error(F.concat(F.lit("no lookup entry for key "), F.col(key).cast("string"))),
+        ).otherwise(F.lit(True))
+        out = out.filter(check)
+    return out.drop("_found")
