@@ -236,6 +236,11 @@ def pagerank(
     rank(v) = reset + (1 - reset) * (sum over edges u->v of rank(u) / outdeg(u)
     + dangling mass / N), iterated until no rank moves by more than ``tol``.
     Parallel edges are counted once per row but shipped as one weighted edge.
+
+    Each round is one checkpointed table holding the new and the previous
+    rank; the convergence test and the rescaling total are read from it in
+    one small aggregate, and the rescaling factor is applied in the next
+    round's expression.
     """
     n = vertices.count()
     multi = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("m"))
@@ -243,36 +248,41 @@ def pagerank(
     links = multi.join(outdeg.withColumnRenamed(id_col, "src"), "src").select(
         "src", "dst", (F.col("m") / F.col("od")).alias("share")
     ).checkpoint(eager=True)
-    dangling_ids = vertices.select(id_col).join(outdeg, id_col, "left_anti").checkpoint(eager=True)
-    ranks = vertices.select(id_col, F.lit(1.0).alias("rank")).checkpoint(eager=True)
+    state = (
+        vertices.select(id_col)
+        .join(outdeg.select(id_col, F.lit(False).alias("_has_out")), id_col, "left")
+        .select(id_col, F.col("_has_out").isNull().alias("dangling"), F.lit(1.0).alias("rank"))
+        .checkpoint(eager=True)
+    )
+    scale = 1.0
     for _ in range(MAX_ROUNDS):
+        cur = state.select(id_col, "dangling", (F.col("rank") * scale).alias("old"))
         contrib = (
-            links.join(ranks.withColumnRenamed(id_col, "src"), "src")
+            links.join(cur.select(F.col(id_col).alias("src"), "old"), "src")
             .groupBy(F.col("dst").alias(id_col))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
+            .agg(F.sum(F.col("old") * F.col("share")).alias("c"))
         )
-        dangling = ranks.join(dangling_ids, id_col, "left_semi").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm")
-        )
-        raw = (
-            ranks.select(id_col)
-            .join(contrib, id_col, "left")
+        dangling = cur.filter("dangling").agg(F.coalesce(F.sum("old"), F.lit(0.0)).alias("dm"))
+        nxt = (
+            cur.join(contrib, id_col, "left")
             .crossJoin(F.broadcast(dangling))
             .select(
                 id_col,
-                (reset + (1 - reset) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n)).alias("r"),
+                "dangling",
+                "old",
+                (reset + (1 - reset) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n)).alias("rank"),
             )
         )
-        total = raw.agg(F.sum("r").alias("tot"))
-        new = raw.crossJoin(F.broadcast(total)).select(
-            id_col, (F.col("r") * n / F.col("tot")).alias("rank")
-        ).checkpoint(eager=True)
-        delta = (
-            new.join(ranks.withColumnRenamed("rank", "old"), id_col)
-            .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"))
-            .first()["d"]
-        )
-        ranks = new
-        if delta is None or delta <= tol:
-            return ranks
+        nxt = nxt.checkpoint(eager=True)
+        stats = nxt.agg(
+            F.sum("rank").alias("tot"),
+            F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"),
+            F.max("rank").alias("top"),
+        ).first()
+        state = nxt
+        scale = n / stats["tot"] if stats["tot"] else 1.0
+        # |rank * scale - old| <= |rank - old| + |scale - 1| * max rank
+        bound = (stats["d"] or 0.0) + abs(scale - 1.0) * (stats["top"] or 0.0)
+        if bound <= tol:
+            return state.select(id_col, (F.col("rank") * scale).alias("rank"))
     raise NotConverged("PageRank did not converge")
