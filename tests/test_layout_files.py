@@ -31,6 +31,7 @@ def test_partition_profile_counts_every_row(spark, sf001):
 
 
 def test_lookup_error_policy(spark):
+    # Made-up keys: one with a lookup entry and one without.
     df = spark.createDataFrame([(1,), (2,)], "k int")
     dim = spark.createDataFrame([(1, "a")], "k int, v string")
     assert sorted((r.k, r.v) for r in rel.lookup(df, dim, "k").collect()) == [(1, "a"), (2, None)]

@@ -35,6 +35,7 @@ def test_message_jobs_match_sql(spark, which, job, sql):
 
 
 def test_tokenizers_on_edge_rows(spark):
+    # Made-up texts covering blanks, empty, null and non-ASCII letters.
     rows = [(1, " a  B\t"), (2, ""), (3, "X\nY\n\n"), (4, None), (5, "   "), (6, "Café-au_lait 42")]
     df = spark.createDataFrame(rows, "id int, t string")
     out = {r.id: r for r in df.select(

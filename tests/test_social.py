@@ -65,7 +65,7 @@ def test_pagerank_matches_plain_python(spark, sf001):
 def test_graph_operators_on_small_made_up_graph(spark):
     from tablecraft.operators import graph
 
-    # Two components: a triangle with a tail, and a lone pair; plus a loop and a repeat.
+    # Made-up graph: a triangle with a tail and a lone pair, plus a loop and a repeat.
     rows = [(1, 2, 5), (2, 3, 1), (3, 1, 2), (3, 4, 9), (4, 4, 1), (1, 2, 7), (8, 9, 1)]
     e = spark.createDataFrame(rows, "src bigint, dst bigint, weight bigint")
     v = spark.createDataFrame([(i,) for i in [1, 2, 3, 4, 7, 8, 9]], "id bigint")
