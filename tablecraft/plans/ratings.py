@@ -278,3 +278,25 @@ def recommender_workflow(
     return counts.crossJoin(err).select(
         "n_train", "n_test", "n_scored", "rmse", "baseline_rmse"
     )
+
+
+def title_release_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Release year parsed from movie titles ending in "(yyyy)", trailing blanks
+    allowed; titles without a year keep a null year and ``has_year`` false."""
+    movies = read_table(spark, base_dir, "movies")
+    year = F.regexp_extract(F.col("title"), r"\((\d{4})\)\s*$", 1)
+    return movies.select(
+        "movie_id",
+        "title",
+        F.when(year != "", year.cast("int")).alias("release_year"),
+        (year != "").alias("has_year"),
+    )
+
+
+TITLE_RELEASE_YEARS_SQL = r"""
+SELECT movie_id, title,
+       CASE WHEN regexp_extract(title, '\((\d{4})\)\s*$', 1) <> ''
+            THEN regexp_extract(title, '\((\d{4})\)\s*$', 1)::INTEGER END AS release_year,
+       regexp_extract(title, '\((\d{4})\)\s*$', 1) <> '' AS has_year
+FROM movies
+"""

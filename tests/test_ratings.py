@@ -17,6 +17,7 @@ CASES = [
     (rt.user_favourite_movies, rt.USER_FAVOURITE_MOVIES_SQL, False),
     (rt.movie_first_last_rating, rt.MOVIE_FIRST_LAST_RATING_SQL, False),
     (rt.rating_grade_bands, rt.RATING_GRADE_BANDS_SQL, False),
+    (rt.title_release_years, rt.TITLE_RELEASE_YEARS_SQL, False),
 ]
 
 
