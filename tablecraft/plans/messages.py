@@ -9,7 +9,6 @@ and every feature stage is fitted on training rows only.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes

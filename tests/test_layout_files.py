@@ -1,8 +1,6 @@
 import os
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tablecraft.operators import relational as rel
 from tablecraft.plans import layout

@@ -1,8 +1,6 @@
-import math
 import os
 import struct
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
