@@ -83,22 +83,84 @@ def rank_within(
     measure: str,
     tie_breaker: Sequence[str],
     tiles: int = 2,
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Rank, n-tile and running maximum of ``measure`` within each ``key``.
-
-    ``rank`` leaves gaps after ties; the n-tile uses ``tie_breaker`` for a
-    deterministic order; the running maximum uses a cumulative row frame.
+    """Rank, n-tile and running maximum of ``measure`` (descending) within
+    each ``key``, without putting any key's rows into one task.
+
+    A window partitioned by the key would send a key holding a third of all
+    rows to a single task. Instead the rows are range-partitioned on
+    (key, measure descending, tie breakers, row hash), so a hot key spans
+    several partitions, and numbered by ``monotonically_increasing_id``. A
+    small table of per-(partition, key) segments gives each segment's offset
+    within its key, the key's row count and its maximum. Then:
+
+    * ``rank`` is 1 plus the position of the first row with the same measure
+      (ties share a rank and leave gaps);
+    * the n-tile follows from the position and the key's row count, with the
+      first ``n % tiles`` tiles one row larger;
+    * the running maximum in descending order is the key's maximum.
     """
-    ordered = Window.partitionBy(key).orderBy(F.col(measure).desc())
-    ordered_tb = Window.partitionBy(key).orderBy(
-        F.col(measure).desc(), *[F.col(c).asc() for c in tie_breaker]
+    spark = df.sparkSession
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    order = (
+        [F.col(key).asc_nulls_first(), F.col(measure).desc_nulls_last()]
+        + [F.col(c).asc_nulls_first() for c in tie_breaker]
+        + [F.col("_tie").asc()]
     )
-    running = ordered_tb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select(
-        "*",
-        F.rank().over(ordered).alias("rank"),
-        F.ntile(tiles).over(ordered_tb).alias("half" if tiles == 2 else f"tile{tiles}"),
-        F.max(measure).over(running).alias(f"running_max"),
+    numbered = (
+        df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in cols]))
+        .repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .select(
+            *cols,
+            F.shiftright("_mid", 33).alias("_part"),
+            F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
+        )
+        .checkpoint(eager=True)
+    )
+    seg = numbered.groupBy("_part", key).agg(
+        F.min("_local").alias("_first"),
+        F.count(F.lit(1)).alias("_cnt"),
+        F.max(measure).alias("_smax"),
+    )
+    # At most one segment per partition per key, so these windows are small.
+    by_key = Window.partitionBy(key)
+    earlier = by_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.select(
+        F.col("_part").alias("_sp"),
+        F.col(key).alias("_sk"),
+        "_first",
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_cnt").over(by_key).alias("_n"),
+        F.max("_smax").over(by_key).alias("_kmax"),
+    )
+    placed = numbered.join(
+        seg, (F.col("_part") == F.col("_sp")) & F.col(key).eqNullSafe(F.col("_sk"))
+    ).select(
+        *cols,
+        (F.col("_before") + F.col("_local") - F.col("_first")).alias("_pos"),
+        "_n",
+        "_kmax",
+    )
+    firsts = placed.groupBy(key, measure).agg(F.min("_pos").alias("_rpos"))
+    firsts = firsts.select(F.col(key).alias("_rk"), F.col(measure).alias("_rm"), "_rpos")
+    ranked = placed.join(
+        firsts, F.col(key).eqNullSafe(F.col("_rk")) & F.col(measure).eqNullSafe(F.col("_rm"))
+    )
+    q = F.floor(F.col("_n") / tiles)
+    r = F.col("_n") - q * tiles
+    big = r * (q + 1)
+    tile = F.when(F.col("_pos") < big, F.floor(F.col("_pos") / (q + 1)) + 1).otherwise(
+        r + F.floor((F.col("_pos") - big) / q) + 1
+    )
+    return ranked.select(
+        *cols,
+        (F.col("_rpos") + 1).cast("int").alias("rank"),
+        tile.cast("int").alias("half" if tiles == 2 else f"tile{tiles}"),
+        F.col("_kmax").alias("running_max"),
     )
 
 

@@ -48,3 +48,30 @@ def test_rollup_levels_tell_null_keys_from_subtotals(spark):
     out = subtotals(df, ["state", "year"], [F.sum("population").alias("t")]).collect()
     levels = sorted((r.level, r.state or "", r.year or 0) for r in out)
     assert (0, "", 2010) in levels and (1, "", 0) in levels and (3, "", 0) in levels
+
+
+def test_rank_within_matches_windows_on_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from tablecraft.operators.relational import rank_within
+
+    # Made-up rows: one key holds most rows, with tied measures and repeats.
+    rows = [("hot", 2000 + i % 7, (i * 37) % 11) for i in range(300)]
+    rows += [("cold", 2010, 5), ("cold", 2011, 5), ("solo", 2012, 1)]
+    df = spark.createDataFrame(rows, "state string, year int, population bigint")
+    got = rank_within(df, "state", "population", ["year"], num_partitions=5)
+    w = Window.partitionBy("state").orderBy(F.col("population").desc())
+    wt = Window.partitionBy("state").orderBy(F.col("population").desc(), F.col("year"))
+    exp = df.select(
+        "*",
+        F.rank().over(w).alias("rank"),
+        F.ntile(2).over(wt).alias("half"),
+        F.max("population").over(wt.rowsBetween(Window.unboundedPreceding, 0)).alias("running_max"),
+    )
+    assert sorted(got.collect()) == sorted(exp.collect())
+    for t in (3, 4):
+        a = rank_within(df, "state", "population", ["year"], tiles=t, num_partitions=4)
+        b = df.select("*", F.ntile(t).over(wt).alias(f"tile{t}"))
+        assert sorted((r.state, r.year, r.population, r[f"tile{t}"]) for r in a.collect()) == sorted(
+            (r.state, r.year, r.population, r[f"tile{t}"]) for r in b.collect()
+        )
