@@ -74,3 +74,15 @@ def nearest_centre(
         F.col("_best.id").alias(out_id),
         F.col("_best.d").alias(out_sq),
     )
+
+
+def norm(a: Column) -> Column:
+    return F.sqrt(dot(a, a))
+
+
+def similarity(a: Column, b: Column) -> tuple[Column, Column]:
+    """Euclidean distance and cosine similarity of two arrays (cosine is null
+    when either array has zero length)."""
+    distance = F.sqrt(sq_distance(a, b))
+    cosine = F.try_divide(dot(a, b), norm(a) * norm(b))
+    return distance, cosine

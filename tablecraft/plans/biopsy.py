@@ -365,3 +365,27 @@ def diagnosis_workflow(spark: SparkSession, base_dir: str, seed: int = SEED) ->
         .crossJoin(auc)
         .select("n_train", "n_test", "threshold", "tp", "fp", "tn", "fn", "roc_auc")
     )
+
+
+def biopsy_centroid_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Euclidean distance and cosine similarity between every ordered pair of
+    distinct class centroids: how far apart the diagnosis classes lie in
+    score space. There is one centroid per class, so the pairs are bounded by
+    the number of classes squared."""
+    c = class_centroids(spark, base_dir)
+    a = c.select(F.col("diagnosis_class").alias("class_a"), F.col("centroid").alias("va"))
+    b = c.select(F.col("diagnosis_class").alias("class_b"), F.col("centroid").alias("vb"))
+    pairs = a.join(F.broadcast(b), F.col("class_a") != F.col("class_b"))
+    distance, cosine = vec.similarity(F.col("va"), F.col("vb"))
+    return pairs.select("class_a", "class_b", distance.alias("distance"), cosine.alias("cosine"))
+
+
+BIOPSY_CENTROID_SEPARATION_SQL = _VALID_SQL + (
+    ", c AS (SELECT diagnosis_class, ["
+    + ", ".join(f"AVG({x})::DOUBLE" for x in SCORES)
+    + """] AS v FROM v GROUP BY diagnosis_class)
+SELECT a.diagnosis_class AS class_a, b.diagnosis_class AS class_b,
+       list_distance(a.v, b.v) AS distance, list_cosine_similarity(a.v, b.v) AS cosine
+FROM c a JOIN c b ON a.diagnosis_class <> b.diagnosis_class
+"""
+)

@@ -19,6 +19,7 @@ CASES = [
     (bp.biopsy_roc_curve, bp.BIOPSY_ROC_CURVE_SQL, False),
     (bp.biopsy_pr_curve, bp.BIOPSY_PR_CURVE_SQL, False),
     (bp.biopsy_best_threshold, bp.BIOPSY_BEST_THRESHOLD_SQL, False),
+    (bp.biopsy_centroid_separation, bp.BIOPSY_CENTROID_SEPARATION_SQL, False),
 ]
 
 
