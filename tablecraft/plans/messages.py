@@ -17,6 +17,7 @@ from pyspark.ml.feature import (
     HashingTF,
     IDF,
     CountVectorizerModel,
+    IndexToString,
     VectorAssembler,
     Word2Vec,
 )
@@ -345,8 +346,12 @@ def spam_workflow(
     model = _features_pipeline_spam().fit(train)
     p = models.positive_probability()
     scored = model.transform(test).select(
-        "message_id", "label", F.col("prediction"), p.alias("p")
-    ).checkpoint(eager=True)
+        "message_id", "class", "label", F.col("prediction"), p.alias("p")
+    )
+    # Predictions are written with their class name decoded from the index.
+    scored = IndexToString(
+        inputCol="prediction", outputCol="predicted_class", labels=["ham", "spam"]
+    ).transform(scored).checkpoint(eager=True)
     scored.write.mode("errorifexists").parquet(out_dir or work_dir(spark, "spam-predictions"))
     return _outcomes(scored, with_pr=False)
 

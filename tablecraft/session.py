@@ -51,3 +51,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), "tablecraft", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def configure(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply :data:`RECOMMENDED_CONF` (adaptive execution with skew-join
+    splitting, UTC, Arrow) for every setting the session has not set itself."""
+    wanted = {**RECOMMENDED_CONF, **(overrides or {})}
+    for key, value in wanted.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
