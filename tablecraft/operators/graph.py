@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.session import checkpointed
+
 MAX_ROUNDS = 200
 
 
@@ -65,7 +67,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
     propagation, which needs as many rounds as the diameter.
     """
     e = simple_undirected(edges).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    e = e.checkpoint(eager=True)
+    e = e.transform(checkpointed)
     prev = _fingerprint(e, ["u", "v"])
     for _ in range(MAX_ROUNDS):
         # Large star: connect every larger neighbour to the smallest id in the
@@ -91,7 +93,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
             .select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v"))
             .distinct()
         )
-        e = small.checkpoint(eager=True)
+        e = small.transform(checkpointed)
         cur = _fingerprint(e, ["u", "v"])
         if cur == prev:
             break
@@ -128,7 +130,7 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -
     oriented = ranked.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("s"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("t"),
-    ).checkpoint(eager=True)
+    ).transform(checkpointed)
     paths = oriented.alias("e1").join(oriented.alias("e2"), F.col("e1.t") == F.col("e2.s")).select(
         F.col("e1.s").alias("u"), F.col("e1.t").alias("v"), F.col("e2.t").alias("w")
     )
@@ -145,7 +147,7 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -
 def within_two_hops(edges: DataFrame) -> DataFrame:
     """Ordered pairs joined by a directed path of one or two edges, with the
     fewest hops. Paths are deduplicated map-side before the final shuffle."""
-    e = simple_directed(edges).checkpoint(eager=True)
+    e = simple_directed(edges).transform(checkpointed)
     one = e.select("src", "dst", F.lit(1).alias("hops"))
     two = (
         e.alias("a")
@@ -163,11 +165,11 @@ def hops_to_targets(edges: DataFrame, targets: DataFrame, id_col: str = "id") ->
     reversed edges; each round extends only the newest frontier and removes
     pairs already reached. Unreachable pairs produce no row.
     """
-    e = simple_directed(edges).checkpoint(eager=True)
+    e = simple_directed(edges).transform(checkpointed)
     frontier = targets.select(F.col(targets.columns[0]).alias("v")).distinct().select(
         "v", F.col("v").alias("target"), F.lit(0).alias("hops")
     )
-    reached = frontier.checkpoint(eager=True)
+    reached = frontier.transform(checkpointed)
     frontier = reached
     for h in range(1, MAX_ROUNDS + 1):
         step = (
@@ -176,11 +178,11 @@ def hops_to_targets(edges: DataFrame, targets: DataFrame, id_col: str = "id") ->
             .distinct()
             .join(reached.select("v", "target"), ["v", "target"], "left_anti")
             .select("v", "target", F.lit(h).alias("hops"))
-            .checkpoint(eager=True)
+            .transform(checkpointed)
         )
         if step.isEmpty():
             break
-        reached = reached.union(step).checkpoint(eager=True)
+        reached = reached.union(step).transform(checkpointed)
         frontier = step
     else:
         raise NotConverged("hop search did not finish")
@@ -196,9 +198,9 @@ def bounded_shortest_paths(
     Parallel edges keep their lightest weight. Each round relaxes only the
     vertices whose cost improved in the previous round.
     """
-    w = edges.groupBy("src", "dst").agg(F.min("weight").cast("double").alias("w")).checkpoint(eager=True)
+    w = edges.groupBy("src", "dst").agg(F.min("weight").cast("double").alias("w")).transform(checkpointed)
     dist = source.select(F.col(source.columns[0]).alias("v"), F.lit(0.0).alias("cost"))
-    dist = dist.checkpoint(eager=True)
+    dist = dist.transform(checkpointed)
     changed = dist
     for _ in range(max_edges):
         cand = (
@@ -211,12 +213,12 @@ def bounded_shortest_paths(
             cand.join(dist.withColumnRenamed("cost", "old"), "v", "left")
             .filter(F.col("old").isNull() | (F.col("cost") < F.col("old")))
             .select("v", "cost")
-            .checkpoint(eager=True)
+            .transform(checkpointed)
         )
         if improved.isEmpty():
             break
         dist = (
-            dist.join(improved.select("v"), "v", "left_anti").union(improved).checkpoint(eager=True)
+            dist.join(improved.select("v"), "v", "left_anti").union(improved).transform(checkpointed)
         )
         changed = improved
     return vertices.select(id_col).join(dist, F.col(id_col) == F.col("v"), "left").select(
@@ -247,12 +249,12 @@ def pagerank(
     outdeg = edges.groupBy(F.col("src").alias(id_col)).agg(F.count(F.lit(1)).cast("double").alias("od"))
     links = multi.join(outdeg.withColumnRenamed(id_col, "src"), "src").select(
         "src", "dst", (F.col("m") / F.col("od")).alias("share")
-    ).checkpoint(eager=True)
+    ).transform(checkpointed)
     state = (
         vertices.select(id_col)
         .join(outdeg.select(id_col, F.lit(False).alias("_has_out")), id_col, "left")
         .select(id_col, F.col("_has_out").isNull().alias("dangling"), F.lit(1.0).alias("rank"))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     scale = 1.0
     for _ in range(MAX_ROUNDS):
@@ -273,7 +275,7 @@ def pagerank(
                 (reset + (1 - reset) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n)).alias("rank"),
             )
         )
-        nxt = nxt.checkpoint(eager=True)
+        nxt = nxt.transform(checkpointed)
         stats = nxt.agg(
             F.sum("rank").alias("tot"),
             F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"),

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.session import checkpointed
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -119,7 +121,7 @@ def rank_within(
             F.shiftright("_mid", 33).alias("_part"),
             F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
         )
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     seg = numbered.groupBy("_part", key).agg(
         F.min("_local").alias("_first"),
@@ -304,7 +306,7 @@ def with_row_index(
             F.shiftright("_mid", 33).alias("_part"),
             F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
         )
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -341,7 +343,7 @@ def running_totals(
         "*",
         F.row_number().over(w).cast("long").alias("_lseq"),
         *[F.sum(c).over(frame).alias(f"_run_{c}") for c in sum_cols],
-    ).checkpoint(eager=True)
+    ).transform(checkpointed)
     part = local.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_pcnt"), *[F.sum(c).alias(f"_ptot_{c}") for c in sum_cols]
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import whole_number
-from tablecraft.session import work_dir
+from tablecraft.session import checkpointed, work_dir
 from tablecraft.sources.tables import read_table
 
 CLIENT_COLS = ["line_no", "age", "job", "marital", "education", "balance"]
@@ -67,7 +67,7 @@ def ingest_bank_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     target = out_dir or work_dir(spark, "bank-ingest")
     parsed = parse_bank_lines(read_table(spark, base_dir, "bank_lines"))
-    parsed = parsed.filter(F.col("kind") != "header").checkpoint(eager=True)
+    parsed = parsed.filter(F.col("kind") != "header").transform(checkpointed)
     parsed.filter(F.col("kind") == "malformed").select("line_no", "line").write.mode(
         "errorifexists"
     ).parquet(os.path.join(target, "quarantine"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators import metrics, relational as rel, vectors as vec
+from tablecraft.session import checkpointed
 from tablecraft.sources.tables import read_table
 
 SCORES = [
@@ -338,7 +339,7 @@ def diagnosis_workflow(spark: SparkSession, base_dir: str, seed: int = SEED) ->
         "label", (F.col("diagnosis_class") == MALIGNANT).cast("double")
     )
     b = rel.hash_split(b, ["sample_id", *SCORES, "diagnosis_class"], seed, 0.3)
-    b = _features(b).checkpoint(eager=True)
+    b = _features(b).transform(checkpointed)
     train = b.filter(F.col("fold") == "train")
     test = b.filter(F.col("fold") == "test")
     lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.01)

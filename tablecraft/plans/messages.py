@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import text as tx
 from tablecraft.operators import metrics, models, relational as rel
-from tablecraft.session import work_dir
+from tablecraft.session import checkpointed, work_dir
 from tablecraft.sources.tables import read_table
 
 SPAM_SEED = 12345
@@ -341,7 +341,7 @@ def spam_workflow(
     predictions are written to ``out_dir``.
     """
     m = labelled_messages(spark, base_dir)
-    m = rel.hash_split(m, ["message_id", "raw_label", "body"], seed, 0.25, "_fold").checkpoint(eager=True)
+    m = rel.hash_split(m, ["message_id", "raw_label", "body"], seed, 0.25, "_fold").transform(checkpointed)
     train, test = m.filter(F.col("_fold") == "train"), m.filter(F.col("_fold") == "test")
     model = _features_pipeline_spam().fit(train)
     p = models.positive_probability()
@@ -351,7 +351,7 @@ def spam_workflow(
     # Predictions are written with their class name decoded from the index.
     scored = IndexToString(
         inputCol="prediction", outputCol="predicted_class", labels=["ham", "spam"]
-    ).transform(scored).checkpoint(eager=True)
+    ).transform(scored).transform(checkpointed)
     scored.write.mode("errorifexists").parquet(out_dir or work_dir(spark, "spam-predictions"))
     return _outcomes(scored, with_pr=False)
 
@@ -386,7 +386,7 @@ def message_count_classifier(spark: SparkSession, base_dir: str, seed: int = COU
     """Logistic regression on vocabulary counts learned from training rows;
     outcome counts, ROC and PR areas on test rows."""
     m = labelled_messages(spark, base_dir)
-    m = rel.hash_split(m, ["message_id", "raw_label", "body"], seed, 0.2, "_fold").checkpoint(eager=True)
+    m = rel.hash_split(m, ["message_id", "raw_label", "body"], seed, 0.2, "_fold").transform(checkpointed)
     train, test = m.filter(F.col("_fold") == "train"), m.filter(F.col("_fold") == "test")
     cv = _count_vectors(train, learn_vocabulary(train))
     lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.01)
@@ -460,7 +460,7 @@ def naive_bayes_smoothing_search(
     m = labelled_messages(spark, base_dir)
     cv_model = _count_vectors(m, learn_vocabulary(m))
     data = models.with_folds(cv_model.transform(m), ["message_id", "raw_label", "body"], seed, 10)
-    data = data.select("label", "features", "fold_id").checkpoint(eager=True)
+    data = data.select("label", "features", "fold_id").transform(checkpointed)
     nb = NaiveBayes(modelType="multinomial")
     grid = ParamGridBuilder().addGrid(nb.smoothing, list(smoothings)).build()
     cv = CrossValidator(

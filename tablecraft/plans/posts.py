@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions import text as tx
 from tablecraft.operators import relational as rel
 from tablecraft.plans.messages import learn_vocabulary
+from tablecraft.session import checkpointed
 from tablecraft.sources.tables import read_table
 
 TOPIC_SEED = 7
@@ -54,7 +55,7 @@ def _post_corpus(spark: SparkSession, base_dir: str, vocab_size: int):
     # The vocabulary is capped at ``vocab_size`` terms; its order fixes the slots.
     terms = [r["term"] for r in vocab.orderBy("term_index").collect()]
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-    corpus = cv.transform(toks).select("post_id", "features").checkpoint(eager=True)
+    corpus = cv.transform(toks).select("post_id", "features").transform(checkpointed)
     return corpus, terms
 
 

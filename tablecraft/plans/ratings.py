@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import grade, valid_star_rating
 from tablecraft.operators import relational as rel
-from tablecraft.session import work_dir
+from tablecraft.session import checkpointed, work_dir
 from tablecraft.sources.tables import SCHEMAS, read_table
 
 RATING_COLS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -257,7 +257,7 @@ def recommender_workflow(
     ``rmse`` covers test rows whose user and movie both occur in training
     (``n_scored``); ``baseline_rmse`` predicts the training mean for them.
     """
-    split = ratings_train_test_split(spark, base_dir, seed=seed).checkpoint(eager=True)
+    split = ratings_train_test_split(spark, base_dir, seed=seed).transform(checkpointed)
     train = split.filter(F.col("fold") == "train").select("user_id", "movie_id", "rating")
     test = split.filter(F.col("fold") == "test").select("user_id", "movie_id", "rating")
     model = _als(seed=seed % 100000).fit(train)

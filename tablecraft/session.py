@@ -60,3 +60,16 @@ def configure(spark: SparkSession, overrides: dict[str, str] | None = None) -> N
     for key, value in wanted.items():
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
+
+
+def checkpointed(df):
+    """Write ``df`` to the session's checkpoint folder and return a DataFrame
+    that reads it back, cutting the lineage.
+
+    The rows are cached while the checkpoint is written, so the plan is
+    computed once rather than once for the action and again for the write.
+    """
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
