@@ -300,3 +300,38 @@ SELECT movie_id, title,
        regexp_extract(title, '\((\d{4})\)\s*$', 1) <> '' AS has_year
 FROM movies
 """
+
+
+def genre_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre: number of valid ratings, their mean and distinct raters.
+
+    Genres are the '|'-separated parts of ``movies.genres`` (trimmed, empty
+    parts, '(no genres listed)' and null dropped). Ratings are first reduced
+    to one row per (movie, user), so the genre join multiplies aggregates, not
+    raw events, however many ratings the hottest movie has.
+    """
+    r = _ratings(spark, base_dir).filter(valid_star_rating(F.col("rating")))
+    per_pair = r.groupBy("movie_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")
+    )
+    movies = read_table(spark, base_dir, "movies")
+    genres = movies.select(
+        "movie_id", F.explode(F.split(F.col("genres"), r"\|", -1)).alias("genre")
+    ).select("movie_id", F.trim("genre").alias("genre"))
+    genres = genres.filter((F.col("genre") != "") & (F.col("genre") != "(no genres listed)")).distinct()
+    j = per_pair.join(genres, "movie_id")
+    return j.groupBy("genre").agg(
+        F.sum("_n").alias("n_ratings"),
+        (F.sum("_s") / F.sum("_n")).alias("mean_rating"),
+        F.count_distinct("user_id").alias("raters"),
+    )
+
+
+GENRE_RATING_SUMMARY_SQL = f"""
+WITH g AS (SELECT DISTINCT movie_id, trim(x) AS genre
+           FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS x FROM movies WHERE genres IS NOT NULL)
+           WHERE trim(x) <> '' AND trim(x) <> '(no genres listed)'),
+v AS (SELECT * FROM ratings WHERE {_VALID_SQL})
+SELECT g.genre, COUNT(*) AS n_ratings, AVG(v.rating) AS mean_rating, COUNT(DISTINCT v.user_id) AS raters
+FROM v JOIN g ON v.movie_id = g.movie_id GROUP BY g.genre
+"""

@@ -18,6 +18,7 @@ CASES = [
     (rt.movie_first_last_rating, rt.MOVIE_FIRST_LAST_RATING_SQL, False),
     (rt.rating_grade_bands, rt.RATING_GRADE_BANDS_SQL, False),
     (rt.title_release_years, rt.TITLE_RELEASE_YEARS_SQL, False),
+    (rt.genre_rating_summary, rt.GENRE_RATING_SUMMARY_SQL, False),
 ]
 
 
