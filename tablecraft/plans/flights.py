@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.operators import metrics
@@ -164,3 +164,31 @@ SELECT COUNT(*) AS n, AVG((p - y) * (p - y)) AS mse, SQRT(AVG((p - y) * (p - y))
        AVG((p - my) * (p - my)) AS explained_variance
 FROM d, m
 """
+
+
+def carrier_delay_ranking(spark: SparkSession, base_dir: str, min_flights: int = 50) -> DataFrame:
+    """Carriers with at least ``min_flights`` rows, ranked by mean arrival
+    delay (worst first, ties by carrier), with their flight counts and the
+    share of flights arriving 15 or more minutes late."""
+    f = _flights(spark, base_dir)
+    per = f.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.avg("arr_delay").alias("avg_arr_delay"),
+        F.try_divide(F.count_if(F.col("arr_delay") >= 15), F.count("arr_delay")).alias("late_share"),
+    ).filter(F.col("n_flights") >= min_flights)
+    # One row per carrier: the ranking window runs over the categories only.
+    order = Window.orderBy(F.col("avg_arr_delay").desc_nulls_last(), F.col("carrier").asc())
+    return per.select(
+        F.row_number().over(order).cast("int").alias("position"),
+        "carrier", "n_flights", "avg_arr_delay", "late_share",
+    )
+
+
+CARRIER_DELAY_RANKING_SQL = """
+WITH per AS (SELECT carrier, COUNT(*) AS n_flights, AVG(arr_delay) AS avg_arr_delay,
+                    (COUNT(*) FILTER (WHERE arr_delay >= 15))::DOUBLE / NULLIF(COUNT(arr_delay), 0) AS late_share
+             FROM flights GROUP BY carrier HAVING COUNT(*) >= 50)
+SELECT (ROW_NUMBER() OVER (ORDER BY avg_arr_delay DESC NULLS LAST, carrier))::INTEGER AS position,
+       carrier, n_flights, avg_arr_delay, late_share
+FROM per
+"""

@@ -14,6 +14,7 @@ CASES = [
     (fl.carrier_index, fl.CARRIER_INDEX_SQL, False),
     (fl.carrier_one_hot, fl.CARRIER_ONE_HOT_SQL, False),
     (fl.delay_regression_metrics, fl.DELAY_REGRESSION_METRICS_SQL, False),
+    (fl.carrier_delay_ranking, fl.CARRIER_DELAY_RANKING_SQL, False),
     (bank.ingest_bank_lines, bank.INGEST_BANK_LINES_SQL, False),
     (bank.demographic_report, bank.DEMOGRAPHIC_REPORT_SQL, True),
 ]
