@@ -192,3 +192,20 @@ SELECT (ROW_NUMBER() OVER (ORDER BY avg_arr_delay DESC NULLS LAST, carrier))::IN
        carrier, n_flights, avg_arr_delay, late_share
 FROM per
 """
+
+
+def route_delay_report(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per (origin, dest) route, excluding rows whose origin equals dest:
+    flights, mean arrival delay and an approximate 90th-percentile arrival
+    delay.
+
+    The percentile comes from a mergeable quantile sketch (relative rank error
+    about 1 / ``accuracy``), so a hub route holding a large share of flights
+    never has to gather its delays in one task.
+    """
+    f = _flights(spark, base_dir).filter(F.col("origin") != F.col("dest"))
+    return f.groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.avg("arr_delay").alias("avg_arr_delay"),
+        F.percentile_approx("arr_delay", 0.9, accuracy).alias("p90_arr_delay"),
+    )

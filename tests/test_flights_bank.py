@@ -43,3 +43,29 @@ def test_bank_parser_classifies_odd_lines(spark):
     assert out[0].kind == "header"
     assert out[1].kind == "client" and out[1].job == "admin." and out[1].balance == 120
     assert [out[i].kind for i in range(2, 7)] == ["malformed"] * 5
+
+
+def test_route_delay_report_against_exact_ranks(spark, sf001):
+    import duckdb
+
+    p = os.path.join(sf001, "flights.parquet")
+    con = duckdb.connect()
+    exact = {
+        (o, d): (n, sorted(v for v in vals if v is not None))
+        for o, d, n, vals in con.execute(
+            f"SELECT origin, dest, COUNT(*), list(arr_delay) FROM '{p}' WHERE origin <> dest "
+            "GROUP BY origin, dest"
+        ).fetchall()
+    }
+    got = {(r.origin, r.dest): r for r in fl.route_delay_report(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for k, (n, vals) in exact.items():
+        r = got[k]
+        assert r.n_flights == n
+        if not vals:
+            assert r.p90_arr_delay is None
+            continue
+        # The sketch returns a value whose rank is within 1% of the 90% rank.
+        lo = vals[max(0, int(0.89 * len(vals)) - 1)]
+        hi = vals[min(len(vals) - 1, int(0.91 * len(vals)) + 1)]
+        assert lo <= r.p90_arr_delay <= hi
