@@ -93,6 +93,17 @@ def _chunk_sets(texts: pd.Series, width: int, at_once: int = 4_000_000) -> tuple
     return sets, digests, first
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as their steps, all first bytes before all second ones
+    and so on, which leaves runs of zeros for the shuffle's compression."""
+    return np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32)
+    return np.cumsum(steps[:, 0], dtype=np.uint32)
+
+
 def prefix_sets(docs: DataFrame, width: int, similarity: float, chunks: int, bucket_bits: int) -> DataFrame:
     """Each document's shingle set, with the rare shingles that a similar one must share.
 
@@ -115,11 +126,11 @@ def prefix_sets(docs: DataFrame, width: int, similarity: float, chunks: int, buc
         sets, _, first = _chunk_sets(chunk["text"], width)
         tokens, counts, cuts = tokens_of(sets, first)
         tails, few = (tokens >> tail).astype(np.uint32), np.minimum(counts, 255).astype(np.uint8)
-        rows = [(int(chunk["chunk"].iloc[0]), k, tails[a:b].tobytes(), few[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        rows = [(int(chunk["chunk"].iloc[0]), k, _packed(tails[a:b]), few[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         return pd.DataFrame(rows, columns=["chunk", "bucket", "tails", "counts"])
 
     def answer(bucket: pd.DataFrame) -> pd.DataFrame:
-        tails = [np.frombuffer(x, np.uint32) for x in bucket["tails"]]
+        tails = [_unpacked(x) for x in bucket["tails"]]
         _, back = np.unique(np.concatenate(tails), return_inverse=True)
         held = np.bincount(back, np.concatenate([np.frombuffer(x, np.uint8) for x in bucket["counts"]]))
         steps = np.ceil(4 * np.log2(held)).clip(0, 255).astype(np.uint8)[back]
@@ -199,7 +210,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, chunks:
     sets = prefix_sets(docs, width, similarity, chunks or 4 * parts, bits).transform(checkpointed)
     texts = sets.where("n > 0").groupBy(F.hex("digest").alias("node")).agg(F.min("doc_id").alias("doc_id"))
     nodes = sets.where("keys is not null").select(
-        F.hex("digest").alias("node"), F.concat_ws(":", "n", F.hex("prefix")).alias("group"), "n", "skipped", "keys", "shingles"
+        F.hex("digest").alias("node"), F.concat_ws(":", "n", F.hex("prefix")).alias("group"), "n", "skipped", "keys"
     ).dropDuplicates(["node"]).transform(checkpointed)
 
     groups = nodes.groupBy("group").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("members"))
@@ -208,10 +219,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, chunks:
     between = shown.join(busy, "key").select(F.col("key").cast("string").alias("key"), "group", (F.col("skipped") + F.col("place")).alias("at"))
     within = groups.where("members > 1").select(F.col("group").alias("key"), "group", F.lit(0).alias("at"))
     lists = between.union(within).join(nodes.select("group", "node", "n"), "group").select("key", "node", "n", "at").transform(checkpointed)
+    # From here on only sets that meet another matter.
+    whole = sets.where("keys is not null").select(F.hex("digest").alias("node"), "shingles")
+    whole = whole.join(lists.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).transform(checkpointed)
 
     pivots = lists.groupBy("key").agg(F.min(F.struct("at", "node", "n")).alias("p")).select("key", F.col("p.node").alias("dst"), F.col("p.n").alias("n2"), F.col("p.at").alias("at2"))
     star = lists.join(pivots, "key").where((F.col("node") != F.col("dst")) & _may_link(similarity))
-    first = _links(star.select(F.col("node").alias("src"), "dst"), nodes, percent).transform(checkpointed)
+    first = _links(star.select(F.col("node").alias("src"), "dst"), whole, percent).transform(checkpointed)
     found = connected_components(nodes.select("node"), first, "node")
 
     placed = lists.join(found, "node").transform(checkpointed)
@@ -219,7 +233,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, chunks:
     apart = placed.join(home.where("a != b").select("key", "home"), "key").where("component != home")
     others = placed.select("key", F.col("node").alias("dst"), F.col("n").alias("n2"), F.col("at").alias("at2"), F.col("component").alias("other"))
     rest = apart.join(others, "key").where((F.col("component") != F.col("other")) & _may_link(similarity))
-    second = _links(rest.select(F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst")), nodes, percent)
+    second = _links(rest.select(F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst")), whole, percent)
     linked = connected_components(nodes.select("node"), first.union(second), "node")
 
     named = texts.join(linked, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
