@@ -206,8 +206,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, chunks:
     """
     spark, similarity = docs.sparkSession, percent / 100
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(20, (4 * parts).bit_length())
-    sets = prefix_sets(docs, width, similarity, chunks or 4 * parts, bits).transform(checkpointed)
+    # As many buckets as chunks: a packed array for each pair of them stays long.
+    sets = prefix_sets(docs, width, similarity, chunks or parts, min(20, parts.bit_length())).transform(checkpointed)
     texts = sets.where("n > 0").groupBy(F.hex("digest").alias("node")).agg(F.min("doc_id").alias("doc_id"))
     nodes = sets.where("keys is not null").select(
         F.hex("digest").alias("node"), F.concat_ws(":", "n", F.hex("prefix")).alias("group"), "n", "skipped", "keys"
@@ -233,8 +233,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, chunks:
     apart = placed.join(home.where("a != b").select("key", "home"), "key").where("component != home")
     others = placed.select("key", F.col("node").alias("dst"), F.col("n").alias("n2"), F.col("at").alias("at2"), F.col("component").alias("other"))
     rest = apart.join(others, "key").where((F.col("component") != F.col("other")) & _may_link(similarity))
-    second = _links(rest.select(F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst")), whole, percent)
-    linked = connected_components(nodes.select("node"), first.union(second), "node")
+    second = _links(rest.select(F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst")), whole, percent).transform(checkpointed)
+    linked = found if second.isEmpty() else connected_components(nodes.select("node"), first.union(second), "node")
 
     named = texts.join(linked, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
