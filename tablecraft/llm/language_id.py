@@ -32,8 +32,8 @@ def learn_dictionaries(docs: DataFrame, per_language: int = 200, chars: int = 60
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = docs.where("lang is not null and text is not null").select("doc_id", "lang")
     chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    texts = docs.select("doc_id", F.substring("text", 1, chars).alias("text"))
-    rows = texts.join(F.broadcast(chosen.select("doc_id", "lang", "place")), "doc_id").select("lang", "place", "text").distinct().collect()
+    texts = docs.select("doc_id", "lang", F.substring("text", 1, chars).alias("text"))
+    rows = texts.join(F.broadcast(chosen.select("doc_id", "lang", "place")), ["doc_id", "lang"]).select("lang", "place", "text").distinct().collect()
     by_language: dict[str, list[str]] = {}
     for r in sorted(rows):
         by_language.setdefault(r["lang"], []).append(distinct_words(r["text"]))
