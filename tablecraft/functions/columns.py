@@ -42,4 +42,4 @@ def whole_number(text: Column, type_name: str = "int") -> Column:
     rejects decimals such as '12.5' that a cast to integer would otherwise
     reject or round differently across engines.
     """
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(type_name))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(type_name))

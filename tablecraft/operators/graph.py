@@ -4,14 +4,17 @@ table, written as DataFrame joins and aggregates.
 Iterative algorithms (components, breadth-first hops, bounded shortest paths,
 PageRank) checkpoint their state every round to the session's checkpoint
 folder, so plans do not grow with the number of rounds and a lost executor
-only recomputes the current round. Each loop has a round limit and raises when
-it is reached without convergence, rather than returning a partial answer.
+only recomputes the current round. Searches end when nothing new is reached;
+components and PageRank raise if they fail to converge, rather than return a
+partial answer.
 High-degree vertices are handled by aggregating before every shuffle and by
 Spark's adaptive skew-join splitting.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,7 +174,7 @@ def hops_to_targets(edges: DataFrame, targets: DataFrame, id_col: str = "id") ->
     )
     reached = frontier.transform(checkpointed)
     frontier = reached
-    for h in range(1, MAX_ROUNDS + 1):
+    for h in count(1):
         step = (
             frontier.join(e, frontier.v == e.dst)
             .select(F.col("src").alias("v"), "target")
@@ -184,8 +187,6 @@ def hops_to_targets(edges: DataFrame, targets: DataFrame, id_col: str = "id") ->
             break
         reached = reached.union(step).transform(checkpointed)
         frontier = step
-    else:
-        raise NotConverged("hop search did not finish")
     return reached.select(F.col("v").alias(id_col), "target", F.col("hops").cast("int"))
 
 

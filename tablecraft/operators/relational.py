@@ -384,20 +384,13 @@ def partition_profile(df: DataFrame) -> DataFrame:
     )
 
 
-# Lookup tables above this many rows are joined by shuffle instead of broadcast.
-LOOKUP_BROADCAST_ROWS = 5_000_000
-
-
 def lookup(df: DataFrame, dim: DataFrame, key: str, missing: str = "null") -> DataFrame:
     """Enrich ``df`` from a lookup table keyed by ``key``.
 
-    The lookup table's size is checked: below the bound it is broadcast,
-    otherwise joined by shuffle. ``missing='error'`` fails the job on a key
+    Spark broadcasts the lookup table if its size in bytes allows. ``missing='error'`` fails the job on a key
     with no entry, with the key in the message; ``'null'`` leaves nulls.
     """
-    n = dim.count()
-    side = F.broadcast(dim) if n <= LOOKUP_BROADCAST_ROWS else dim
-    marked = side.withColumn("_found", F.lit(True))
+    marked = dim.withColumn("_found", F.lit(True))
     out = df.join(marked, key, "left")
     if missing == "error":
         # A filter on the check keeps it in the plan even though the column is dropped.

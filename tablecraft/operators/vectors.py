@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Centres beyond this count are refused: nearest-centre search broadcasts them.
-MAX_CENTRES = 100_000
-
 
 def as_array(cols: Sequence[str]) -> Column:
     """The listed numeric columns as one ``array<double>``."""
@@ -53,12 +50,8 @@ def nearest_centre(
     """Assign every point to its nearest centre; ties go to the smaller id.
 
     ``centres`` is collapsed to one row holding an array of (id, vector)
-    structs and broadcast. Its size is checked first, since a broadcast must
-    have a bound.
+    structs and broadcast; there is one centre for each class or cluster.
     """
-    n = centres.count()
-    if n > MAX_CENTRES:
-        raise ValueError(f"{n} centres exceed the broadcast bound of {MAX_CENTRES}")
     packed = centres.agg(
         F.collect_list(F.struct(F.col(centre_id).alias("id"), F.col(centre_vec).alias("v"))).alias(
             "_centres"

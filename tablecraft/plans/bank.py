@@ -32,7 +32,7 @@ def parse_bank_lines(lines: DataFrame) -> DataFrame:
     Adds ``kind`` and the typed client columns; ``kind`` is 'header',
     'client' or 'malformed'.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     parts = lines.select("line_no", "line", F.split(text, ";").alias("_f"), text.alias("_t"))
     age = whole_number(_field(F.col("_f"), 1), "int")
     balance = whole_number(_field(F.col("_f"), 6), "int").cast("bigint")

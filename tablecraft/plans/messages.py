@@ -144,22 +144,21 @@ def hashed_term_frequencies(spark: SparkSession, base_dir: str, buckets: int = 1
 
 
 def learn_vocabulary(
-    tokens: DataFrame, vocab_size: int = VOCAB_SIZE, min_df: int = 1, id_col: str = "message_id"
+    tokens: DataFrame, vocab_size: int | None = VOCAB_SIZE, min_df: int = 1, id_col: str = "message_id"
 ) -> DataFrame:
-    """Terms ranked by total occurrences (ties by term), at most ``vocab_size``.
+    """Terms ranked by total occurrences (ties by term), at most ``vocab_size``,
+    or all if that is None.
 
     Returns (term, term_index). The sort-with-limit is a distributed top-k;
-    only the kept vocabulary, bounded by ``vocab_size``, is numbered.
+    only the kept vocabulary is numbered.
     """
     per_doc = tokens.select(id_col, F.explode("tokens").alias("term")).groupBy(
         id_col, "term"
     ).agg(F.count(F.lit(1)).alias("n"))
     stats = per_doc.groupBy("term").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("df"))
-    top = (
-        stats.filter(F.col("df") >= min_df)
-        .orderBy(F.col("total").desc(), F.col("term").asc())
-        .limit(vocab_size)
-    )
+    top = stats.filter(F.col("df") >= min_df)
+    if vocab_size is not None:
+        top = top.orderBy(F.col("total").desc(), F.col("term").asc()).limit(vocab_size)
     w = Window.orderBy(F.col("total").desc(), F.col("term").asc())
     return top.select("term", (F.row_number().over(w) - 1).cast("int").alias("term_index"))
 
@@ -309,15 +308,16 @@ SELECT (SELECT COUNT(*) FROM c WHERE len(tokens) > 0) AS n_documents,
 """
 
 
-def word_vectors(spark: SparkSession, base_dir: str, size: int = 3, seed: int = 42) -> DataFrame:
+def word_vectors(spark: SparkSession, base_dir: str, size: int = 3, seed: int = 42,
+                 partitions: int = 8) -> DataFrame:
     """Three-dimensional word vectors learned from message tokens; each
-    message is the mean of its words' vectors."""
+    message is the mean of its words' vectors. ``partitions`` parts of the
+    messages are trained side by side; the vectors depend on it."""
     t = message_tokens(spark, base_dir).select("message_id", "tokens").filter(
         F.col("tokens").isNotNull()
     )
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
     w2v = Word2Vec(vectorSize=size, minCount=0, inputCol="tokens", outputCol="v", seed=seed,
-                   numPartitions=parts)
+                   numPartitions=partitions)
     model = w2v.fit(t)
     return model.transform(t).select("message_id", vector_to_array("v").alias("vector"))
 
@@ -471,7 +471,6 @@ def naive_bayes_smoothing_search(
         ),
         foldCol="fold_id",
         numFolds=10,
-        parallelism=2,
     )
     fitted = cv.fit(data)
     rows = [(float(p[nb.smoothing]), float(mv)) for p, mv in zip(grid, fitted.avgMetrics)]

@@ -18,9 +18,6 @@ from tablecraft.sources.tables import read_table
 
 YEARS = list(range(2010, 2017))
 
-# Distinct values below this count are broadcast as the small side of a join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _pop(spark, base_dir):
     return read_table(spark, base_dir, "populations")
@@ -114,15 +111,9 @@ WHERE EXISTS (SELECT 1 FROM populations p WHERE p.state = t.state)
 
 
 def tax_rate_year_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every tax rate paired with every year present in the population data.
-
-    The distinct years are counted first; within the limit they are
-    broadcast so the product is built without shuffling the rates.
-    """
+    """Every tax rate paired with every year present in the population data."""
     pop, tax = _pop(spark, base_dir), _tax(spark, base_dir)
     years = pop.select("year").distinct()
-    if years.count() <= BROADCAST_ROW_LIMIT:
-        years = F.broadcast(years)
     return tax.crossJoin(years).select("state", "tax_rate", "year")
 
 

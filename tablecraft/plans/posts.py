@@ -18,7 +18,6 @@ from tablecraft.session import checkpointed
 from tablecraft.sources.tables import read_table
 
 TOPIC_SEED = 7
-TOPIC_VOCAB = 262144
 
 
 def _posts(spark, base_dir):
@@ -46,13 +45,13 @@ FROM posts
 """
 
 
-def _post_corpus(spark: SparkSession, base_dir: str, vocab_size: int):
+def _post_corpus(spark: SparkSession, base_dir: str, vocab_size: int | None):
     posts = _posts(spark, base_dir).select("post_id", "text").distinct()
     toks = posts.select(
         "post_id", tx.remove_stop_words(tx.word_tokens(F.col("text"))).alias("tokens")
     ).filter(F.size("tokens") > 0)
     vocab = learn_vocabulary(toks, vocab_size, id_col="post_id")
-    # The vocabulary is capped at ``vocab_size`` terms; its order fixes the slots.
+    # The topic model holds a weight for every term on the driver, so the terms fit there too.
     terms = [r["term"] for r in vocab.orderBy("term_index").collect()]
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
     corpus = cv.transform(toks).select("post_id", "features").transform(checkpointed)
@@ -61,12 +60,12 @@ def _post_corpus(spark: SparkSession, base_dir: str, vocab_size: int):
 
 def _fit_topics(spark, base_dir, k, max_iter, vocab_size, seed):
     corpus, terms = _post_corpus(spark, base_dir, vocab_size)
-    model = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed).fit(corpus)
+    model = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, seed=seed).fit(corpus)
     return model, corpus, terms
 
 
 def post_topics(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 20,
-                n_terms: int = 10, vocab_size: int = TOPIC_VOCAB, seed: int = TOPIC_SEED) -> DataFrame:
+                n_terms: int = 10, vocab_size: int | None = None, seed: int = TOPIC_SEED) -> DataFrame:
     """Fit a ``k``-topic LDA model over post texts (stop words removed) and list
     the ``n_terms`` weightiest terms of each topic."""
     model, _, terms = _fit_topics(spark, base_dir, k, max_iter, vocab_size, seed)
@@ -84,7 +83,7 @@ def post_topics(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int =
 
 
 def topic_fit(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 20,
-              vocab_size: int = TOPIC_VOCAB, seed: int = TOPIC_SEED) -> DataFrame:
+              vocab_size: int | None = None, seed: int = TOPIC_SEED) -> DataFrame:
     """Log likelihood, mean per-document log likelihood and log perplexity of
     a fitted topic model on the post corpus."""
     model, corpus, _ = _fit_topics(spark, base_dir, k, max_iter, vocab_size, seed)

@@ -228,7 +228,10 @@ def _als(rank=20, max_iter=15, reg=0.1, seed=42):
 
 
 def _top_n(model, n: int) -> DataFrame:
-    recs = model.recommendForAllUsers(n)
+    return _exploded(model.recommendForAllUsers(n))
+
+
+def _exploded(recs: DataFrame) -> DataFrame:
     exploded = recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec"))
     return exploded.select(
         F.col("user_id").cast("bigint").alias("user_id"),
@@ -244,11 +247,25 @@ def movie_recommendations(spark: SparkSession, base_dir: str, n: int = 6) -> Dat
     Rated movies are not excluded. ``recommendForAllUsers`` scores users
     against items block by block and keeps a bounded top-n per user.
     """
-    train = valid_ratings(spark, base_dir).select("user_id", "movie_id", "rating")
-    model = _als().fit(train)
+    train = _ratings(spark, base_dir).filter(valid_star_rating(F.col("rating")))
+    model = _als().fit(train.select("user_id", "movie_id", "rating"))
     return _top_n(model, n)
 
 
+def recommendations_for(spark: SparkSession, base_dir: str, users: DataFrame, n: int = 6) -> DataFrame:
+    """Top ``n`` movies for each ``user_id`` of ``users`` that has valid ratings."""
+    train = _ratings(spark, base_dir).filter(valid_star_rating(F.col("rating")))
+    model = _als().fit(train.select("user_id", "movie_id", "rating"))
+    return _exploded(model.recommendForUserSubset(users.select("user_id").distinct(), n))
+
+
+def active_rater_recommendations(spark: SparkSession, base_dir: str, raters: int = 10, n: int = 6) -> DataFrame:
+    """Top ``n`` movies for the ``raters`` users with the most valid ratings."""
+    valid = _ratings(spark, base_dir).filter(valid_star_rating(F.col("rating")) & F.col("user_id").isNotNull())
+    users = valid.groupBy("user_id").count().orderBy(F.col("count").desc(), "user_id").limit(raters)
+    return recommendations_for(spark, base_dir, users, n)
+
+
 def recommender_workflow(
     spark: SparkSession, base_dir: str, seed: int = SPLIT_SEED, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """Replays of the posts table as a feed that arrives in pieces.
 
-The posts table is one file, so a stream over it is one micro-batch. These
-functions land it in arrival order as several pieces and run the library's
+A stream over the posts table as it lies is one micro-batch. These functions land it in arrival order as several pieces and run the library's
 streaming jobs after each piece, the way a scheduled job meets new files.
 """
 
@@ -32,7 +31,7 @@ def arrival_pieces(spark: SparkSession, sf_dir: str, pieces: int = PIECES) -> Da
 
 def land(pieces_df: DataFrame, landing: str, i: int) -> None:
     pieces_df.filter(F.col("piece") == i).drop("piece").write.mode("errorifexists").parquet(
-        os.path.join(landing, f"piece={i:04d}")
+        os.path.join(landing, f"piece-{i:04d}")
     )
 
 
@@ -51,7 +50,7 @@ def stream_resume_tag_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running tag counts, stopped after each piece and restarted from the checkpoint."""
     def run(landing, base, i):
         return st.running_tag_counts(
-            spark, landing, os.path.join(base, "sink"), os.path.join(base, "ckpt"), "*.parquet"
+            spark, landing, os.path.join(base, "sink"), os.path.join(base, "ckpt"), "piece-*"
         )
 
     return _replay(spark, sf_dir, "replay-resume", run)
@@ -61,7 +60,7 @@ def stream_late_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append-mode windowed word counts with a 10 s lateness bound, over pieces."""
     def run(landing, base, i):
         return st.stream_late_window_counts(
-            spark, landing, "*.parquet", os.path.join(base, "sink"), os.path.join(base, "ckpt")
+            spark, landing, "piece-*", os.path.join(base, "sink"), os.path.join(base, "ckpt")
         )
 
     return _replay(spark, sf_dir, "replay-late", run)
@@ -71,7 +70,7 @@ def stream_batch_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows per micro-batch; one run, hence one batch, per arriving piece."""
     def run(landing, base, i):
         return st.stream_batch_counts(
-            spark, landing, "*.parquet", os.path.join(base, "sink"), os.path.join(base, "ckpt")
+            spark, landing, "piece-*", os.path.join(base, "sink"), os.path.join(base, "ckpt")
         )
 
     return _replay(spark, sf_dir, "replay-batch-counts", run)
@@ -81,7 +80,7 @@ def stream_batch_hashtags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-batch hashtag counts; one batch per arriving piece."""
     def run(landing, base, i):
         return st.stream_batch_hashtags(
-            spark, landing, "*.parquet", os.path.join(base, "sink"), os.path.join(base, "ckpt")
+            spark, landing, "piece-*", os.path.join(base, "sink"), os.path.join(base, "ckpt")
         )
 
     return _replay(spark, sf_dir, "replay-batch-tags", run)

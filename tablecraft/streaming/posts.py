@@ -27,18 +27,19 @@ POSTS_SCHEMA = SCHEMAS["posts"]
 
 # ---------------------------------------------------------------- sources ---
 
-def post_stream(spark: SparkSession, source_dir: str, file_glob: str = "posts.parquet",
+def post_stream(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Posts arriving as Parquet files under ``source_dir``, with the declared
-    schema (a streaming file source never infers one)."""
-    reader = (
-        spark.readStream.schema(POSTS_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", "true")
-    )
+    """Posts arriving as Parquet under ``source_dir``, with the declared schema
+    (a streaming file source never infers one).
+
+    ``table_glob`` names the files, or the folders of files, to follow; others
+    beside them are not listed. The braces make Spark treat a single name as a
+    pattern, which may match a file as well as a folder.
+    """
+    reader = spark.readStream.schema(POSTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{table_glob}}}")
 
 
 # ------------------------------------------------------------- transforms ---
@@ -98,14 +99,15 @@ def batch_writer(target: str):
     """A ``foreachBatch`` function writing batch ``b`` to ``target/batch=b``.
 
     A batch whose folder already holds a committed write (``_SUCCESS``) is
-    skipped, so replaying a batch after a restart cannot duplicate it.
+    skipped, and one that a failed write left half full is written anew, so
+    replaying a batch after a restart cannot duplicate it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{target.rstrip('/')}/batch={batch_id:010d}"
         if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
             return
-        batch.write.mode("append").parquet(folder)
+        batch.write.mode("overwrite").parquet(folder)
 
     return write
 
@@ -179,57 +181,57 @@ def _dirs(spark, name, sink_dir, checkpoint_dir):
     return sink_dir or os.path.join(base, "sink"), checkpoint_dir or os.path.join(base, "checkpoint")
 
 
-def stream_post_words(spark: SparkSession, source_dir: str, file_glob: str = "posts.parquet",
+def stream_post_words(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                       sink_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Split streamed posts into words keeping the event time; returns the sink."""
     sink, ckpt = _dirs(spark, "post-words", sink_dir, checkpoint_dir)
-    run_append(post_words(post_stream(spark, source_dir, file_glob)), sink, ckpt)
+    run_append(post_words(post_stream(spark, source_dir, table_glob)), sink, ckpt)
     return spark.read.schema("post_id BIGINT, created_at TIMESTAMP, word STRING").parquet(sink)
 
 
-def stream_word_count(spark: SparkSession, source_dir: str, file_glob: str = "posts.parquet",
+def stream_word_count(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                       sink_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Running count of every word, the complete table emitted each trigger."""
     sink, ckpt = _dirs(spark, "word-count", sink_dir, checkpoint_dir)
-    words = post_words(post_stream(spark, source_dir, file_glob))
+    words = post_words(post_stream(spark, source_dir, table_glob))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     run_complete(counts, sink, ckpt)
     return latest_batch(spark, sink, "word STRING, n BIGINT")
 
 
 def stream_windowed_word_count(spark: SparkSession, source_dir: str,
-                               file_glob: str = "posts.parquet", sink_dir: str | None = None,
+                               table_glob: str = "posts.parquet", sink_dir: str | None = None,
                                checkpoint_dir: str | None = None) -> DataFrame:
     """Word counts per 10-second tumbling event-time window; nothing is
     dropped for lateness, so every window stays in state."""
     sink, ckpt = _dirs(spark, "windowed-words", sink_dir, checkpoint_dir)
-    words = post_words(post_stream(spark, source_dir, file_glob))
+    words = post_words(post_stream(spark, source_dir, table_glob))
     run_complete(windowed_counts(words, "word", "10 seconds"), sink, ckpt)
     return latest_batch(
         spark, sink, "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, n BIGINT"
     )
 
 
-def stream_late_window_counts(spark: SparkSession, source_dir: str, file_glob: str = "posts.parquet",
+def stream_late_window_counts(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                               sink_dir: str | None = None, checkpoint_dir: str | None = None,
                               lateness: str = "10 seconds") -> DataFrame:
     """Windowed word counts in append mode with a lateness bound: a window is
     emitted once the watermark passes its end, and rows older than the
     watermark are dropped. State for closed windows is released."""
     sink, ckpt = _dirs(spark, "late-windows", sink_dir, checkpoint_dir)
-    words = post_words(post_stream(spark, source_dir, file_glob)).withWatermark("created_at", lateness)
+    words = post_words(post_stream(spark, source_dir, table_glob)).withWatermark("created_at", lateness)
     run_append(windowed_counts(words, "word", "10 seconds"), sink, ckpt)
     return spark.read.schema(
         "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, n BIGINT"
     ).parquet(sink)
 
 
-def stream_batch_counts(spark: SparkSession, source_dir: str, file_glob: str = "posts.parquet",
+def stream_batch_counts(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                         sink_dir: str | None = None, checkpoint_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Number of post rows in each micro-batch, written idempotently by batch id."""
     sink, ckpt = _dirs(spark, "batch-counts", sink_dir, checkpoint_dir)
-    posts = post_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    posts = post_stream(spark, source_dir, table_glob, max_files_per_trigger)
     inner = batch_writer(sink)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
@@ -240,12 +242,12 @@ def stream_batch_counts(spark: SparkSession, source_dir: str, file_glob: str = "
     return out.select(F.col("batch").cast("bigint").alias("batch_id"), "n_rows")
 
 
-def stream_batch_hashtags(spark: SparkSession, source_dir: str, file_glob: str = "posts.parquet",
+def stream_batch_hashtags(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                           sink_dir: str | None = None, checkpoint_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Hashtag counts within each micro-batch; no state crosses batches."""
     sink, ckpt = _dirs(spark, "batch-tags", sink_dir, checkpoint_dir)
-    posts = post_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    posts = post_stream(spark, source_dir, table_glob, max_files_per_trigger)
     inner = batch_writer(sink)
 
     def tags_of_batch(batch: DataFrame, batch_id: int) -> None:
@@ -256,13 +258,13 @@ def stream_batch_hashtags(spark: SparkSession, source_dir: str, file_glob: str =
     return out.select(F.col("batch").cast("bigint").alias("batch_id"), "tag", "n")
 
 
-def trending_hashtags(spark: SparkSession, source_dir: str, file_glob: str = "posts.parquet",
+def trending_hashtags(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                       sink_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Top five tags of every 15-second window sliding by 10 seconds, with the
     number of distinct tags per window; ranked each trigger from the complete
     windowed counts."""
     sink, ckpt = _dirs(spark, "trending", sink_dir, checkpoint_dir)
-    tags = post_tags(post_stream(spark, source_dir, file_glob))
+    tags = post_tags(post_stream(spark, source_dir, table_glob))
     counts = windowed_counts(tags, "tag", "15 seconds", "10 seconds")
     run_complete(counts, sink, ckpt, transform=lambda b: top_per_window(b, "tag", 5))
     return latest_batch(
@@ -273,15 +275,15 @@ def trending_hashtags(spark: SparkSession, source_dir: str, file_glob: str = "po
 
 
 def running_tag_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                       file_glob: str = "*.parquet") -> DataFrame:
+                       table_glob: str = "*") -> DataFrame:
     """One run of a resumable running hashtag count: processes what arrived
     since the last run, from the checkpoint, and returns the current totals."""
-    tags = post_tags(post_stream(spark, source_dir, file_glob))
+    tags = post_tags(post_stream(spark, source_dir, table_glob))
     run_complete(tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n")), sink_dir, checkpoint_dir)
     return latest_batch(spark, sink_dir, "tag STRING, n BIGINT")
 
 
-def stream_resume_tag_counts(spark: SparkSession, source_dir: str, file_glob: str = "posts.parquet",
+def stream_resume_tag_counts(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                              sink_dir: str | None = None, checkpoint_dir: str | None = None,
                              runs: int = 2) -> DataFrame:
     """Running hashtag counts over ``runs`` consecutive starts from one
@@ -289,18 +291,18 @@ def stream_resume_tag_counts(spark: SparkSession, source_dir: str, file_glob: st
     sink, ckpt = _dirs(spark, "resume-tags", sink_dir, checkpoint_dir)
     out = None
     for _ in range(runs):
-        out = running_tag_counts(spark, source_dir, sink, ckpt, file_glob)
+        out = running_tag_counts(spark, source_dir, sink, ckpt, table_glob)
     return out
 
 
-def stream_archive_posts(spark: SparkSession, source_dir: str, file_glob: str = "posts.parquet",
+def stream_archive_posts(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                          archive_dir: str | None = None, checkpoint_dir: str | None = None,
                          runs: int = 2) -> DataFrame:
     """Append every incoming post to an archive folder, batch by batch; a
     restarted query resumes from its checkpoint without rewriting a batch.
     Returns the archive read back."""
     sink, ckpt = _dirs(spark, "archive", archive_dir, checkpoint_dir)
-    posts = post_stream(spark, source_dir, file_glob).select("post_id", "created_at", "text")
+    posts = post_stream(spark, source_dir, table_glob).select("post_id", "created_at", "text")
     for _ in range(runs):
         run_append(posts, sink, ckpt)
     return spark.read.schema("post_id BIGINT, created_at TIMESTAMP, text STRING").parquet(sink)

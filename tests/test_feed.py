@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from _checks.streaming import feed
+from tablecraft.streaming import feed
 from tablecraft.streaming import posts as st
 
 

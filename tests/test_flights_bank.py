@@ -69,3 +69,12 @@ def test_route_delay_report_against_exact_ranks(spark, sf001):
         lo = vals[max(0, int(0.89 * len(vals)) - 1)]
         hi = vals[min(len(vals) - 1, int(0.91 * len(vals)) + 1)]
         assert lo <= r.p90_arr_delay <= hi
+
+
+def test_bank_lines_lose_one_carriage_return(spark):
+    from tablecraft.plans.bank import parse_bank_lines
+
+    # Made-up lines: the second return belongs to the last field.
+    rows = spark.createDataFrame([(1, '30;"a";"b";"c";"no";5\r'), (2, '30;"a";"b";"c";"no";5\r\r')], "line_no bigint, line string")
+    balances = {r.line_no: r.balance for r in parse_bank_lines(rows).collect()}
+    assert balances[1] == 5 and balances[2] != 5

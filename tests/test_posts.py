@@ -51,9 +51,9 @@ def test_late_rows_are_dropped_only_in_append_mode(spark, tmp_path):
             (4, t0 + dt.timedelta(seconds=200), t0, 1, "en", "d")]
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(src + "/p1")
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    st.stream_late_window_counts(spark, src, "*.parquet", sink, ckpt)
+    st.stream_late_window_counts(spark, src, "p*", sink, ckpt)
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(src + "/p2")
-    out = st.stream_late_window_counts(spark, src, "*.parquet", sink, ckpt)
+    out = st.stream_late_window_counts(spark, src, "p*", sink, ckpt)
     words = {r.word for r in out.collect()}
     assert "late" not in words and {"a", "b", "c"} <= words
 
@@ -64,3 +64,23 @@ def test_topics_and_fit(spark, odd_dir):
     assert all(1 <= r.position <= 10 for r in topics)
     fit = ps.topic_fit(spark, odd_dir, max_iter=5).collect()[0]
     assert fit.n_documents > 0 and fit.log_likelihood < 0 and fit.log_perplexity > 0
+
+
+def test_streams_read_a_folder_of_files_as_they_read_one_file(spark, sf001, tmp_path):
+    posts = spark.read.parquet(os.path.join(sf001, "posts.parquet"))
+    posts.repartition(3).write.parquet(str(tmp_path / "posts.parquet"))
+    for job in (st.stream_post_words, st.stream_word_count, st.stream_windowed_word_count, st.trending_hashtags, st.stream_archive_posts):
+        one, many = job(spark, sf001), job(spark, str(tmp_path))
+        assert many.count() == one.count() > 0
+        assert many.exceptAll(one).isEmpty()
+
+
+def test_a_half_written_batch_is_written_anew(spark, tmp_path):
+    # Made-up batch: a failed write has left rows without the mark of a finished one.
+    batch = spark.range(5)
+    batch.write.parquet(str(tmp_path / "batch=0000000003"))
+    (tmp_path / "batch=0000000003" / "_SUCCESS").unlink()
+    write = st.batch_writer(str(tmp_path))
+    for _ in range(2):
+        write(batch, 3)
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "batch=0000000003")).collect()) == [0, 1, 2, 3, 4]
