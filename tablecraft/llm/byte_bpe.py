@@ -20,7 +20,7 @@ EDGE, BLANK, SPACE, LETTER, NUMBER, OTHER = range(6)
 #: What follows an apostrophe in a piece of its own.
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 #: Distinct pieces that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,14 +32,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     """The class of every code point, as the tokenizer library's own patterns see it."""
-    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    text = "".join(map(chr, points))
     out = np.full(0x110000, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
         # Text that the pattern does not match yields no tokens.
         bytewise = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
-        found = bytes(bytewise.encode_ordinary(text)).decode()
-        out[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
+        for plane in range(0, len(out), 0x4000):
+            text = "".join(chr(c) for c in range(plane, plane + 0x4000) if not 0xD800 <= c < 0xE000)
+            found = bytes(bytewise.encode_ordinary(text)).decode()
+            out[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     out[ord(" ")] = BLANK
     return out
 

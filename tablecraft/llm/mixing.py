@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm.words import word_list
-from tablecraft.session import checkpointed
+from tablecraft.session import checkpointed, work_dir
 
 #: Slices of the ranking that are summed before single rows are looked at.
 SLICES = 4096
@@ -94,7 +94,12 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), budget:
         .agg(F.max("place").alias("cut"))
     )
     plan = _with_source(plan.drop("need"), reached.drop("rest"), "left")
-    return _with_source(plan, cuts, "left")
+    plan = _with_source(plan, cuts, "left")
+    # Read back from files, the plan has a known size, by which Spark decides
+    # whether to send it to the documents rather than deal those out by source.
+    path = work_dir(sizes.sparkSession, "mixing-plan")
+    plan.coalesce(1).write.parquet(path)
+    return sizes.sparkSession.read.schema(plan.schema).parquet(path)
 
 
 def _copies(seed: int) -> Column:
