@@ -10,9 +10,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: Classes of code points that the split rules tell apart; an edge lies before
 #: the first code point and after the last.
@@ -21,6 +23,8 @@ EDGE, BLANK, SPACE, LETTER, NUMBER, OTHER = range(6)
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 #: Distinct pieces that a worker remembers before it starts anew.
 REMEMBERED = 200_000
+#: Texts whose ids and decoded bytes a worker holds at once.
+AT_ONCE = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -134,6 +138,42 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     return docs.withColumn("ids", ids("text"))
 
 
+def _token_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """The bytes of each token id, None for ids without a token."""
+    out = np.full(max(ranks.values()) + 1, None, object)
+    for token, rank in ranks.items():
+        out[rank] = token
+    return out
+
+
+def _joined(table: np.ndarray, ids: bytes) -> bytes:
+    return b"".join(table[np.frombuffer(ids, "<u4")].tolist())
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``ids`` as from :func:`encode` and ``decoded`` as from :func:`decode`, in place of ``text``.
+
+    Both run in the same Python worker, a few texts at a time, so a task holds
+    one vocabulary and never the results of a whole batch. A null text has no
+    ids and decodes to no bytes; other columns of ``docs(..., text)`` stay.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
+    others = [c for c in docs.columns if c not in ("text", "ids", "decoded")]
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, table = Encoder(ranks.value), _token_table(ranks.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, AT_ONCE):
+                part = batch.slice(at, AT_ONCE)
+                ids = [encoder.encode(t) if t else b"" for t in part["text"].to_pylist()]
+                decoded = [_joined(table, x) for x in ids]
+                columns = [*[part[c] for c in others], pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*others, "ids", "decoded"])
+
+    schema = StructType([*[docs.schema[c] for c in others], StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
+    return docs.select(*others, "text").mapInArrow(both, schema)
+
+
 def decode(encoded: DataFrame, ranks_path: str | None = None, offsets: bool = False) -> DataFrame:
     """Adds ``decoded`` to ``encoded(..., ids)``: the bytes that the ids stand
     for, or null for null ids.
@@ -143,21 +183,15 @@ def decode(encoded: DataFrame, ranks_path: str | None = None, offsets: bool = Fa
     """
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
 
-    def tokens() -> np.ndarray:
-        out = np.full(max(ranks.value.values()) + 1, None, object)
-        for token, rank in ranks.value.items():
-            out[rank] = token
-        return out
-
     @F.pandas_udf("binary")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = tokens()
+        table = _token_table(ranks.value)
         for ids in batches:
-            yield pd.Series([None if x is None else b"".join(table[np.frombuffer(x, "<u4")].tolist()) for x in ids], dtype=object)
+            yield pd.Series([None if x is None else _joined(table, x) for x in ids], dtype=object)
 
     @F.pandas_udf("array<long>")
     def ends(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        sizes = np.array([len(t or b"") for t in tokens()], np.int64)
+        sizes = np.array([len(t or b"") for t in _token_table(ranks.value)], np.int64)
         for ids in batches:
             yield pd.Series([None if x is None else np.cumsum(sizes[np.frombuffer(x, "<u4")]) for x in ids], dtype=object)
 

@@ -84,8 +84,7 @@ def token_digests(docs: DataFrame, *more: str) -> DataFrame:
 
     ``more`` names columns to return besides, such as ``ids``.
     """
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"))
-    return byte_bpe.decode(encoded).select(
+    return byte_bpe.encode_and_decode(docs.select("doc_id", "text")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *more
     )
 
