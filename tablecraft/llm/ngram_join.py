@@ -75,8 +75,12 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
     return out
 
 
-def _chunk_sets(texts: pd.Series, width: int, at_once: int = 4_000_000) -> tuple[list[np.ndarray], list[bytes], dict[bytes, int]]:
-    """Sets of a chunk's texts, their digests, and the first text of each digest."""
+def _chunk_sets(texts: pd.Series, width: int, at_once: int = 1_000_000) -> tuple[list[np.ndarray], list[bytes], dict[bytes, int]]:
+    """Sets of a chunk's texts, their digests, and the first text of each digest.
+
+    Texts are cut into shingles ``at_once`` characters at a time, which bounds
+    the arrays of fingerprints beside them.
+    """
     sets, part, chars = [], [], 0
     for t in texts:
         part.append(t)
