@@ -285,3 +285,30 @@ POPULATION_OBSERVED_TOTALS_SQL = """
 SELECT COUNT(*) AS n_rows, SUM(year)::BIGINT AS year_sum, SUM(population)::BIGINT AS population_sum
 FROM populations
 """
+
+
+def ingest_populations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean populations: one name for each state and one value for each year.
+
+    Names lose outer white space and are upper-cased. Rows without a population
+    (``null_population``) and those of a state and year with several different
+    ones (``conflict``) go as stored to ``quarantine``; the rest goes to
+    ``clean``, which is returned as read back.
+    """
+    target = out_dir or work_dir(spark, "populations-ingest")
+    raw = _pop(spark, base_dir).withColumn("name", F.upper(F.btrim("state", F.lit(" \t\n\r"))))
+    values = raw.where("population IS NOT NULL").groupBy("name", "year").agg(F.min("population").alias("low"), F.max("population").alias("high"))
+    torn = values.where("low <> high").select(F.col("name").alias("_name"), F.col("year").alias("_year"))
+    same = F.col("name").eqNullSafe(F.col("_name")) & F.col("year").eqNullSafe(F.col("_year"))
+    conflicts = raw.where("population IS NOT NULL").join(torn, same, "left_semi").withColumn("reason", F.lit("conflict"))
+    missing = raw.where("population IS NULL").withColumn("reason", F.lit("null_population"))
+    missing.union(conflicts).drop("name").write.mode("errorifexists").parquet(f"{target}/quarantine")
+    clean = values.where("low = high").select(F.col("name").alias("state"), "year", F.col("low").alias("population"))
+    clean.write.mode("errorifexists").parquet(f"{target}/clean")
+    return spark.read.schema(clean.schema).parquet(f"{target}/clean")
+
+
+INGEST_POPULATIONS_SQL = r"""
+SELECT UPPER(TRIM(state, E' \t\n\r')) AS state, year, MIN(population) AS population
+FROM populations WHERE population IS NOT NULL GROUP BY 1, 2 HAVING COUNT(DISTINCT population) = 1
+"""

@@ -94,3 +94,24 @@ def topic_fit(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 20
         [(n, ll, ll / n if n else None, lp)],
         "n_documents BIGINT, log_likelihood DOUBLE, mean_doc_log_likelihood DOUBLE, log_perplexity DOUBLE",
     )
+
+
+def hashtag_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, authors and distinct followers of those authors for each hashtag."""
+    words = _posts(spark, base_dir).select("post_id", "user_id", F.explode(tx.blank_words(F.col("text"))).alias("tag"))
+    uses = words.where(F.col("tag").startswith("#")).groupBy("tag", "user_id").agg(F.count_distinct("post_id").alias("n"))
+    # Each post has one author, so an author's counts add up to the tag's.
+    totals = uses.groupBy("tag").agg(F.sum("n").alias("n_posts"), F.count("user_id").alias("n_authors"))
+    follows = read_table(spark, base_dir, "friendships").where("src <> dst").select("src", F.col("dst").alias("user_id")).distinct()
+    reached = uses.select("tag", "user_id").join(follows, "user_id").select("tag", "src").distinct()
+    audience = reached.groupBy("tag").agg(F.count(F.lit(1)).alias("audience"))
+    return totals.join(audience, "tag", "left").fillna(0, "audience")
+
+
+HASHTAG_AUDIENCE_SQL = r"""
+WITH w AS (SELECT post_id, user_id, UNNEST(regexp_split_to_array(text, '[ \t\n\r]+')) AS tag FROM posts),
+t AS (SELECT DISTINCT * FROM w WHERE tag LIKE '#%'),
+r AS (SELECT tag, COUNT(DISTINCT src) AS audience FROM t JOIN friendships ON dst = user_id WHERE src <> dst GROUP BY tag)
+SELECT t.tag, COUNT(DISTINCT post_id) AS n_posts, COUNT(DISTINCT user_id) AS n_authors, COALESCE(MAX(audience), 0) AS audience
+FROM t LEFT JOIN r ON r.tag = t.tag GROUP BY t.tag
+"""

@@ -352,3 +352,12 @@ v AS (SELECT * FROM ratings WHERE {_VALID_SQL})
 SELECT g.genre, COUNT(*) AS n_ratings, AVG(v.rating) AS mean_rating, COUNT(DISTINCT v.user_id) AS raters
 FROM v JOIN g ON v.movie_id = g.movie_id GROUP BY g.genre
 """
+
+
+def recommend_for_users(spark: SparkSession, base_dir: str, users: DataFrame | None = None, n: int = 6) -> DataFrame:
+    """Top ``n`` movies, with titles, for each ``user_id`` of ``users``; by
+    default the ten users with the most ratings. Nobody else is scored."""
+    users = most_active_raters(spark, base_dir) if users is None else users
+    titles = read_table(spark, base_dir, "movies").groupBy("movie_id").agg(F.min("title").alias("title"))
+    found = recommendations_for(spark, base_dir, users, n)
+    return found.join(titles, "movie_id", "left").select("user_id", "position", "movie_id", "title", "score")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators import graph
 from tablecraft.operators import relational as rel
+from tablecraft.session import work_dir
 from tablecraft.sources.tables import read_table
 
 
@@ -177,3 +178,84 @@ def pagerank_top_people(spark: SparkSession, base_dir: str, k: int = 10) -> Data
         top.join(names, "person_id", "left")
         .select(pos.cast("int").alias("position"), "person_id", "name", "rank")
     )
+
+
+def friend_pair_check(spark: SparkSession, base_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Whether the second person of each pair is a friend of the first, or a friend's friend.
+
+    ``pairs(person_id, other_id)`` defaults to every friendship turned round,
+    which asks whether it is returned. A pair looks through the friends of the
+    one or the followers of the other, whichever are fewer, so a celebrity's
+    followers are never listed for each pair it is in.
+    """
+    e = graph.simple_directed(_edges(spark, base_dir))
+    if pairs is None:
+        pairs = e.select(F.col("dst").alias("person_id"), F.col("src").alias("other_id"))
+    pair = ["person_id", "other_id"]
+    direct = e.select(F.col("src").alias("person_id"), F.col("dst").alias("other_id"), F.lit(True).alias("is_friend"))
+    asked = pairs.select(*pair).distinct().join(direct, pair, "left").fillna(False, "is_friend")
+    friends = e.groupBy(F.col("src").alias("person_id")).agg(F.count(F.lit(1)).alias("friends"))
+    followers = e.groupBy(F.col("dst").alias("other_id")).agg(F.count(F.lit(1)).alias("followers"))
+    unsure = asked.where("NOT is_friend").join(friends, "person_id").join(followers, "other_id")
+    # Each row is the edge that would complete a path of two.
+    onward = unsure.where("friends <= followers").join(e, F.col("person_id") == F.col("src")).select(*pair, F.col("dst").alias("src"), F.col("other_id").alias("dst"))
+    back = unsure.where("friends > followers").join(e, F.col("other_id") == F.col("dst")).select(*pair, F.col("person_id").alias("src"), F.col("src").alias("dst"))
+    near = onward.union(back).join(e, ["src", "dst"], "left_semi").select(*pair).distinct().withColumn("near", F.lit(True))
+    return asked.join(near, pair, "left").select(*pair, "is_friend", (F.col("is_friend") | F.coalesce("near", F.lit(False))).alias("within_two_steps"))
+
+
+FRIEND_PAIR_CHECK_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM friendships WHERE src <> dst),
+two AS (SELECT DISTINCT a.src, b.dst FROM e a JOIN e b ON a.dst = b.src)
+SELECT q.dst AS person_id, q.src AS other_id, e.src IS NOT NULL AS is_friend,
+       e.src IS NOT NULL OR two.src IS NOT NULL AS within_two_steps
+FROM e q LEFT JOIN e ON e.src = q.dst AND e.dst = q.src
+LEFT JOIN two ON two.src = q.dst AND two.dst = q.src
+"""
+
+
+def friendship_tie_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every edge with its weight as a share of all weight its source gives out;
+    null where that is 0."""
+    e = _edges(spark, base_dir)
+    total = e.groupBy("src").agg(F.sum("weight").alias("total"))
+    return e.join(total, "src").select("src", "dst", F.try_divide("weight", "total").cast("double").alias("share"))
+
+
+FRIENDSHIP_TIE_SHARES_SQL = """
+SELECT src, dst, weight::DOUBLE / NULLIF(SUM(weight) OVER (PARTITION BY src), 0) AS share FROM friendships
+"""
+
+
+def colleague_circles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Circles of people linked by friendships within their occupation.
+
+    The filtered graph is written to ``out_dir`` as ``people`` and
+    ``friendships``; the circles are found in it as read back. A person without
+    such a friend is a circle of one.
+    """
+    target = out_dir or work_dir(spark, "colleagues")
+    people = _people(spark, base_dir).where("person_id IS NOT NULL AND occupation IS NOT NULL").distinct()
+    jobs = people.select("person_id", "occupation")
+    ends = [jobs.select(F.col("person_id").alias(end), F.col("occupation").alias(f"{end}_job")) for end in ("src", "dst")]
+    ties = _edges(spark, base_dir).join(ends[0], "src").join(ends[1], "dst").where("src_job = dst_job").select("src", "dst", "weight")
+    people.write.mode("errorifexists").parquet(f"{target}/people")
+    ties.write.mode("errorifexists").parquet(f"{target}/friendships")
+    kept = spark.read.schema(people.schema).parquet(f"{target}/people").select("person_id", "occupation").distinct()
+    ties = spark.read.schema(ties.schema).parquet(f"{target}/friendships")
+    circles = graph.connected_components(kept.select("person_id"), ties, "person_id")
+    named = kept.join(circles, "person_id").withColumnRenamed("component", "circle_id")
+    sizes = named.groupBy("circle_id").agg(F.count(F.lit(1)).alias("circle_size"))
+    return named.join(sizes, "circle_id").select("person_id", "occupation", "circle_id", "circle_size")
+
+
+COLLEAGUE_CIRCLES_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT person_id AS id, occupation FROM people WHERE occupation IS NOT NULL),
+f AS (SELECT a.id AS a, b.id AS b FROM friendships JOIN p a ON a.id = src JOIN p b ON b.id = dst
+      WHERE a.occupation = b.occupation),
+e AS (SELECT a, b FROM f UNION SELECT b, a FROM f),
+r(id, c) AS (SELECT id, id FROM p UNION SELECT r.id, e.b FROM r JOIN e ON r.c = e.a),
+m AS (SELECT id, MIN(c) AS circle_id FROM r GROUP BY id)
+SELECT p.id AS person_id, p.occupation, circle_id, COUNT(*) OVER (PARTITION BY circle_id) AS circle_size
+FROM p JOIN m ON m.id = p.id
+"""

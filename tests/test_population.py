@@ -19,6 +19,7 @@ CASES = [
     (pop.population_year_pivot, pop.POPULATION_YEAR_PIVOT_SQL),
     (pop.population_rank_within_state, pop.POPULATION_RANK_WITHIN_STATE_SQL),
     (pop.population_observed_totals, pop.POPULATION_OBSERVED_TOTALS_SQL),
+    (pop.ingest_populations, pop.INGEST_POPULATIONS_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
 BATCH = [
     (ps.distinct_posts, ps.DISTINCT_POSTS_SQL),
     (ps.post_row_numbers, ps.POST_ROW_NUMBERS_SQL),
+    (ps.hashtag_audience, ps.HASHTAG_AUDIENCE_SQL),
 ]
 STREAM = [
     (st.stream_post_words, st.STREAM_POST_WORDS_SQL),

@@ -83,3 +83,15 @@ def test_recommendations_shape(spark, odd_dir):
     m = rt.valid_ratings(spark, odd_dir).select("movie_id").distinct().count()
     assert recs.count() == users * min(6, m)
     assert recs.select("user_id", "movie_id").distinct().count() == recs.count()
+
+
+def test_recommendations_for_chosen_users(spark, sf001):
+    users = rt.most_active_raters(spark, sf001, k=2)
+    got = rt.recommend_for_users(spark, sf001, users.union(spark.createDataFrame([(-5, 0)], users.schema))).collect()
+    asked = {r["user_id"] for r in users.collect()}
+    assert {r["user_id"] for r in got} == asked and len(got) == 12
+    for user in asked:
+        mine = sorted((r for r in got if r["user_id"] == user), key=lambda r: r["position"])
+        assert [r["position"] for r in mine] == [1, 2, 3, 4, 5, 6]
+        assert len({r["movie_id"] for r in mine}) == 6
+        assert all(a["score"] >= b["score"] for a, b in zip(mine, mine[1:]))

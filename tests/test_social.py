@@ -17,6 +17,9 @@ CASES = [
     (so.connected_components, so.CONNECTED_COMPONENTS_SQL),
     (so.landmark_hops, so.LANDMARK_HOPS_SQL),
     (so.weighted_path_costs, so.WEIGHTED_PATH_COSTS_SQL),
+    (so.friend_pair_check, so.FRIEND_PAIR_CHECK_SQL),
+    (so.friendship_tie_shares, so.FRIENDSHIP_TIE_SHARES_SQL),
+    (so.colleague_circles, so.COLLEAGUE_CIRCLES_SQL),
 ]
 
 
