@@ -22,21 +22,30 @@ def distinct_words(text: str) -> str:
     return " ".join(dict.fromkeys(LETTERS.findall(text.lower())))
 
 
-def learn_dictionaries(docs: DataFrame, per_language: int = 200, chars: int = 600) -> dict[str, bytes]:
+def learn_dictionaries(docs: DataFrame, per_language: int = 400) -> dict[str, bytes]:
     """Raw text to compress with for each non-null ``lang`` of ``docs(doc_id, text, lang)``.
 
-    A bounded sample: the first ``chars`` characters of the ``per_language``
-    documents whose ids hash lowest. Ids are chosen first, so texts are read for
-    the sample only.
+    A sample bounded by rows: the whole texts of ``per_language`` documents, those
+    whose ids hash lowest. Ids are chosen first, so texts are read for the sample
+    only; where rows share an id, no more than ``per_language`` of them are taken.
+    Only the distinct words of each text leave the executors. Of a language's words
+    the compressor reaches the last megabyte; longer samples add nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = docs.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    texts = docs.select("doc_id", "lang", F.substring("text", 1, chars).alias("text"))
-    rows = texts.join(F.broadcast(chosen.select("doc_id", "lang", "place")), ["doc_id", "lang"]).select("lang", "place", "text").distinct().collect()
+    by_id = (F.xxhash64("doc_id"), F.col("doc_id"))
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    place = lambda *more: F.row_number().over(Window.partitionBy("lang").orderBy(*by_id, *more))
+    chosen = known.select("doc_id", "lang").withColumn("place", place()).where(F.col("place") <= per_language)
+    chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).distinct()
+    texts = known.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("lang") == F.col("_lang")), "left_semi")
+    sample = texts.withColumn("place", place("text")).where(F.col("place") <= per_language)
+
+    @F.pandas_udf("string")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(distinct_words)
+
     by_language: dict[str, list[str]] = {}
-    for r in sorted(rows):
-        by_language.setdefault(r["lang"], []).append(distinct_words(r["text"]))
+    for r in sorted(sample.select("lang", "place", words("text").alias("words")).collect()):
+        by_language.setdefault(r["lang"], []).append(r["words"])
     return {lang: "\n".join(parts).encode() for lang, parts in by_language.items()}
 
 
