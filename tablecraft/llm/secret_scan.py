@@ -28,6 +28,10 @@ HARMLESS = re.compile(
     r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+"
 )
 
+#: What a long run is divided at while it reads well as a whole: paths first, then
+#: values, then words. A key that holds the later signs is seen whole before.
+DIVIDERS = (re.compile(r"[^/]{20,}"), re.compile(r"[^/=]{20,}"), re.compile(r"[^/=_+-]{20,}"))
+
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of the known shapes, kind as a place in ``BASE_KINDS``."""
@@ -43,13 +47,29 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_spans(text: str, taken: list[tuple[int, int, int]], tokenizer: tiktoken.Encoding, ratio: float) -> Iterator[tuple[int, int, int]]:
-    """Long strings of letters and digits that take many tokens for their length."""
+    """Long strings of letters and digits that take many tokens for their length.
+
+    Readable parts of a path or name can hide a key in the average of the whole,
+    so the parts of a run that passes are tested too.
+    """
+
+    def search(start: int, end: int, level: int) -> Iterator[tuple[int, int, int]]:
+        word = text[start:end]
+        if HARMLESS.fullmatch(word):
+            return
+        free = not any(a < end and start < b for a, _, b in taken)
+        if free and any(map(str.isdigit, word)) and any(map(str.isalpha, word)) and len(word) < ratio * len(tokenizer.encode_ordinary(word)):
+            yield start, len(BASE_KINDS), end
+            return
+        for deeper in range(level, len(DIVIDERS)):
+            parts = [m.span() for m in DIVIDERS[deeper].finditer(text, start, end)]
+            if parts != [(start, end)]:
+                for a, b in parts:
+                    yield from search(a, b, deeper + 1)
+                return
+
     for m in LONG.finditer(text):
-        word = m[0]
-        if any(a < m.end() and m.start() < b for a, _, b in taken) or HARMLESS.fullmatch(word):
-            continue
-        if any(map(str.isdigit, word)) and any(map(str.isalpha, word)) and len(word) < ratio * len(tokenizer.encode_ordinary(word)):
-            yield m.start(), len(BASE_KINDS), m.end()
+        yield from search(m.start(), m.end(), 0)
 
 
 def find_secrets(docs: DataFrame, ranks_path: str | None = None, ratio: float = 2.0) -> DataFrame:
@@ -61,7 +81,8 @@ def find_secrets(docs: DataFrame, ranks_path: str | None = None, ratio: float =
     and ``random``: another string of 20 and more letters and digits that has
     fewer than ``ratio`` characters for each token of the vocabulary at
     ``ranks_path``. Prose and names have more; digests, UUIDs and numbers are
-    left out. A null or empty text has none. A ``secrets`` column is replaced.
+    left out. Of a path or name that has more as a whole, the parts between
+    ``/ = _ + -`` are tested too. A null or empty text has none. A ``secrets`` column is replaced.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
