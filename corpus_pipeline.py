@@ -14,11 +14,13 @@ from tablecraft.sources.tables import read_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base rules or the learned ones reject.
 
-    Rows that share a ``doc_id`` share the strictest verdict.
+    Each row is judged by its own text, also where rows share a ``doc_id`` or have none.
     """
-    judged = quality_rules.judged(docs, read_table(spark, sf_dir, "labels"))
-    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    # The verdict follows from the text alone; the id beside it spreads a common text over many tasks.
+    key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.sha2(F.coalesce("text", F.lit("")), 256))
+    keyed = docs.withColumn("_key", key)
+    judged = quality_rules.judged(keyed, read_table(spark, sf_dir, "labels"), "_key")
+    return keyed.join(judged.where(~F.col("kept")).select("_key"), "_key", "left_anti").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,10 +29,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs, width=5, percent=75)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that share a ``doc_id`` or have none are told apart; one without an id
+    stays only if its whole group has none.
+    """
+    # Row numbers can change when they are computed again, so they are written once.
+    path = work_dir(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    groups = ngram_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=75)
+    named = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

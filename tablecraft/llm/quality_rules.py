@@ -46,13 +46,14 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) <= WINDOW, 0).otherwise(bound(hashes, count))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, *more: str) -> DataFrame:
     """Counts of every whole text of ``docs(doc_id, text)``; a null text is empty.
 
     ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_lines``
     (lines with a word), ``n_dup_lines`` (those equal to an earlier one),
     ``n_repeat_words`` (words in five-word windows found twice or more),
-    ``n_distinct_words`` and ``n_capitals``, all long.
+    ``n_distinct_words`` and ``n_capitals``, all long. ``more`` names columns to
+    return besides.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -71,12 +72,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).alias("n_symbols"),
         bound(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))).alias("l"),
         F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).alias("n_capitals"),
+        *more,
     )
     long = lambda c, name: F.col(c).cast("long").alias(name)
     return rows.select(
         "doc_id", long("w.n_words", "n_words"), long("w.word_chars", "word_chars"), long("n_symbols", "n_symbols"),
         long("l.n", "n_lines"), long("l.dup", "n_dup_lines"), long("w.n_repeat_words", "n_repeat_words"),
-        long("w.n_distinct_words", "n_distinct_words"), long("n_capitals", "n_capitals"),
+        long("w.n_distinct_words", "n_distinct_words"), long("n_capitals", "n_capitals"), *more,
     )
 
 
@@ -218,15 +220,16 @@ def verdict(rules: list[Rule]) -> Column:
     return out
 
 
-def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame, *more: str) -> DataFrame:
     """Statistics and verdict for each row of ``docs(doc_id, text)``.
 
     Adds ``base_failed``, ``failed_rule`` (the learned rule that rejects the
     text, or null) and ``kept`` to :func:`text_statistics`. ``labels`` needs
     ``doc_id`` and ``quality`` (0 low, 1 high); repeated labels count as the
     lowest. A null, empty or blank text has no words and fails; an empty table
-    gives an empty result; other columns are ignored.
+    gives an empty result; other columns are ignored, but for those that ``more``
+    names, which are returned besides.
     """
-    stats = text_statistics(docs).transform(checkpointed)
+    stats = text_statistics(docs, *more).transform(checkpointed)
     rule = verdict(learn_rules(stats, labels))
     return stats.withColumn("base_failed", base_failed()).withColumn("failed_rule", rule).withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull())
