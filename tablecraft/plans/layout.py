@@ -1,4 +1,4 @@
-"""Layout and SQL-surface jobs: a partition skew report for a range layout of
+"""Layout and SQL-surface jobs: each movie's share of
 the ratings, a carrier lookup, the top-states report written in SQL, and a
 grade function registered for SQL use."""
 
@@ -13,14 +13,13 @@ from tablecraft.operators import relational as rel
 from tablecraft.sources.tables import read_table
 
 
-def rating_partition_profile(spark: SparkSession, base_dir: str, n: int = 16) -> DataFrame:
-    """Rows per partition when ratings are laid out in ``n`` movie-id ranges.
-
-    One movie holds a large share of the ratings, so its range partition is
-    visibly larger: the report shows what a range layout on a skewed key costs.
-    """
+def rating_partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's number and share of all ratings, which shows the movies that
+    would fill a partition of their own. Ratings without a movie are one group."""
     r = read_table(spark, base_dir, "ratings")
-    return rel.partition_profile(rel.range_layout(r, n, "movie_id"))
+    total = r.agg(F.count(F.lit(1)).alias("_total"))
+    counts = r.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return counts.crossJoin(F.broadcast(total)).select("movie_id", "n_ratings", (F.col("n_ratings") / F.col("_total")).alias("share"))
 
 
 def top_states_by_population_sql(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:

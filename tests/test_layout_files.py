@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 
@@ -23,9 +24,15 @@ def test_layout_jobs_match_sql(spark, which, job, sql):
 
 
 def test_partition_profile_counts_every_row(spark, sf001):
-    prof = layout.rating_partition_profile(spark, sf001).collect()
-    n = spark.read.parquet(os.path.join(sf001, "ratings.parquet")).count()
-    assert sum(r.n_rows for r in prof) == n and len(prof) <= 16
+    ratings = spark.read.parquet(os.path.join(sf001, "ratings.parquet"))
+    prof = rel.partition_profile(rel.range_layout(ratings, 16, "movie_id")).collect()
+    assert sum(r.n_rows for r in prof) == ratings.count() and len(prof) <= 16
+
+
+def test_rating_profile_has_each_movie(spark, sf001):
+    movies = [r.movie_id for r in spark.read.parquet(os.path.join(sf001, "ratings.parquet")).select("movie_id").collect()]
+    got = {r.movie_id: (r.n_ratings, r.share) for r in layout.rating_partition_profile(spark, sf001).collect()}
+    assert got == {m: (n, n / len(movies)) for m, n in Counter(movies).items()}
 
 
 def test_lookup_error_policy(spark):
