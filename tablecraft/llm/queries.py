@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import byte_bpe, chat_format, exact_dedup, language_id, mixing, ngram_join, quality_ranking, quality_rules, repeated_lines, secret_scan
+from tablecraft.llm import byte_bpe, chat_format, exact_dedup, filter_audit, hard_negatives, language_id, mixing, ngram_join, quality_ranking, quality_rules, repeated_lines, secret_scan, token_files
+from tablecraft.session import work_dir
 from tablecraft.sources.tables import read_table
 
 
@@ -92,3 +93,32 @@ def token_digests(docs: DataFrame, *more: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they give."""
     return token_digests(read_table(spark, sf_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five text filters removes, in every order of them and for every language."""
+    failures = filter_audit.failed_filters(read_table(spark, sf_dir, "documents"))
+    return filter_audit.filter_orders(filter_audit.combinations(failures, read_table(spark, sf_dir, "labels")))
+
+
+def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of every document to binary files, and list what they hold."""
+    folder = work_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, sf_dir, "documents"), folder)
+    read = token_files.read_token_files(spark, folder)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def anchor_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, compared as whole 256ths.
+
+    Every seventh embedding gets the next label first, as noise among the labels.
+    """
+    given = read_table(spark, sf_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    rows = given.where(finite).select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long").alias("label"),
+        F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"),
+    )
+    return hard_negatives.hard_negatives(rows, rows.where("vec_id % 100 = 0"))
