@@ -16,7 +16,8 @@ import re
 import struct
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ MAGIC = b"PFORIDS1"
 HEAD = struct.Struct("<IBHH")
 TAIL = struct.Struct("<QQQQ8s")
 #: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
 #: Ids that a reader holds at once, but for documents that are longer.
 AT_ONCE = 1 << 20
 
@@ -85,17 +86,39 @@ class WordEncoder(dict):
         # The strings of special tokens in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(word) < 64:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+    def _some(self, texts: list[str]) -> Iterator[bytes]:
+        parts = [self.CUT.split(t) if t else [] for t in texts]
         if len(self) >= REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, self.CUT.split(text))) if text else b""
+        new = list({w for words in parts for w in words if w not in self})
+        self.update(zip(new, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        for words in parts:
+            yield b"".join(map(self.__getitem__, words))
+        for w in new:
+            if len(w) >= 64:
+                del self[w]
+
+    def encode(self, texts: Iterable[str | None], at_once: int = 1_000_000) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        New words are encoded together, for about ``at_once`` characters of texts at a time.
+        """
+        some, size = [], 0
+        for t in texts:
+            some.append(t or "")
+            size += len(some[-1])
+            if size >= at_once:
+                yield from self._some(some)
+                some, size = [], 0
+        yield from self._some(some)
+
+
+@lru_cache(maxsize=1)
+def encoder(model: str) -> WordEncoder:
+    """The worker's encoder, which later tasks use again with the words it knows."""
+    # The tasks of an executor share its cores already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(model)
 
 
 class TokenFile:
@@ -197,13 +220,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         first = next(batches, None)
         if first is None:
             return
-        part, encoder, end = TaskContext.get().partitionId(), WordEncoder(model.value), np.array(end_id, "<u4").tobytes()
+        part, own, end = TaskContext.get().partitionId(), encoder(model.value), np.array(end_id, "<u4").tobytes()
         name = f"{part:06d}-{uuid.uuid4().hex}.ids"
         with TokenFile(f"{folder}/{name}") as out:
             for batch in [first], batches:
                 for b in batch:
-                    for doc_id, text in zip(*b.columns):
-                        out.add(doc_id.as_py(), encoder.encode(text.as_py()) + end)
+                    for doc_id, ids in zip(b["doc_id"], own.encode(t.as_py() for t in b["text"])):
+                        out.add(doc_id.as_py(), ids + end)
             yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "ids": out.finish()}])
 
     rows = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text").orderBy("doc_id", F.xxhash64("text"))
