@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.session import checkpointed
@@ -289,3 +289,18 @@ def pagerank(
         if bound <= tol:
             return state.select(id_col, (F.col("rank") * scale).alias("rank"))
     raise NotConverged("PageRank did not converge")
+
+
+def aggregate_messages(edges: DataFrame, vertices: DataFrame, id_col: str, **merged: Column) -> DataFrame:
+    """What every vertex receives along its incoming ``edges(src, dst, ...)``, merged.
+
+    Each named aggregate may use the edge's columns and those of both ends,
+    which have ``src_`` or ``dst_`` before their names in ``vertices``; they are
+    null for an end without a row there. Messages are merged before they are
+    shuffled, so a vertex with very many edges receives a few rows.
+    """
+    sides = edges
+    for end in ("src", "dst"):
+        own = vertices.select(F.col(id_col).alias(end), *[F.col(c).alias(f"{end}_{c}") for c in vertices.columns if c != id_col])
+        sides = sides.join(own, end, "left")
+    return sides.groupBy(F.col("dst").alias(id_col)).agg(*[value.alias(name) for name, value in merged.items()])

@@ -98,10 +98,14 @@ WITH t AS (SELECT message_id, raw_label, body,
 REGEX_TOKENIZE_MESSAGES_SQL = _WORD_TOKENS_SQL + "SELECT message_id, tokens FROM t"
 
 
+def with_content_tokens(messages: DataFrame) -> DataFrame:
+    """``messages(..., body)`` with the word tokens of each body that are no English stop words."""
+    return messages.withColumn("tokens", tx.remove_stop_words(tx.word_tokens(F.col("body"))))
+
+
 def content_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word tokens without English stop words, per message."""
-    t = message_tokens(spark, base_dir)
-    return t.withColumn("tokens", tx.remove_stop_words(F.col("tokens")))
+    return with_content_tokens(_messages(spark, base_dir))
 
 
 def remove_stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,15 +326,25 @@ def word_vectors(spark: SparkSession, base_dir: str, size: int = 3, seed: int =
     return model.transform(t).select("message_id", vector_to_array("v").alias("vector"))
 
 
-def _features_pipeline_spam():
+def _features_pipeline_spam(iterations: int = 200):
     return Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=VOCAB_SIZE),
         IDF(inputCol="tf", outputCol="tfidf"),
         VectorAssembler(inputCols=["tf", "tfidf"], outputCol="features"),
-        LogisticRegression(maxIter=200, regParam=1e-4, elasticNetParam=1e-4),
+        LogisticRegression(maxIter=iterations, regParam=1e-4, elasticNetParam=1e-4),
     ])
 
 
+def _spam_split(spark: SparkSession, base_dir: str, seed: int) -> DataFrame:
+    return rel.hash_split(labelled_messages(spark, base_dir), ["message_id", "raw_label", "body"], seed, 0.25, "_fold")
+
+
+def save_spam_filter(spark: SparkSession, base_dir: str, path: str, seed: int = SPAM_SEED, iterations: int = 200) -> None:
+    """Fit the features and the model of :func:`spam_workflow` on its training rows and save them to ``path``."""
+    train = _spam_split(spark, base_dir, seed).where("_fold = 'train'").transform(checkpointed)
+    _features_pipeline_spam(iterations).fit(train).write().save(path)
+
+
 def spam_workflow(
     spark: SparkSession, base_dir: str, seed: int = SPAM_SEED, out_dir: str | None = None
 ) -> DataFrame:
@@ -340,8 +354,7 @@ def spam_workflow(
     document frequencies and the model see training rows only. Test
     predictions are written to ``out_dir``.
     """
-    m = labelled_messages(spark, base_dir)
-    m = rel.hash_split(m, ["message_id", "raw_label", "body"], seed, 0.25, "_fold").transform(checkpointed)
+    m = _spam_split(spark, base_dir, seed).transform(checkpointed)
     train, test = m.filter(F.col("_fold") == "train"), m.filter(F.col("_fold") == "test")
     model = _features_pipeline_spam().fit(train)
     p = models.positive_probability()

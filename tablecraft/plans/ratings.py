@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import grade, valid_star_rating
 from tablecraft.operators import relational as rel
+from tablecraft.operators.similarity import similar_items
 from tablecraft.session import checkpointed, work_dir
 from tablecraft.sources.tables import SCHEMAS, read_table
 
@@ -361,3 +362,34 @@ def recommend_for_users(spark: SparkSession, base_dir: str, users: DataFrame | N
     titles = read_table(spark, base_dir, "movies").groupBy("movie_id").agg(F.min("title").alias("title"))
     found = recommendations_for(spark, base_dir, users, n)
     return found.join(titles, "movie_id", "left").select("user_id", "position", "movie_id", "title", "score")
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest valid rating of each movie; of equally late ones the highest."""
+    latest = F.max(F.struct("rated_at", "rating")).alias("latest")
+    valid = ratings.where(valid_star_rating(F.col("rating")))
+    return valid.groupBy("user_id", "movie_id").agg(latest).select("user_id", "movie_id", "latest.rating", "latest.rated_at")
+
+
+def similar_movies(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` movies most alike to each movie in who rated them and how, by
+    the cosine of their users' current ratings."""
+    cells = current_ratings(_ratings(spark, base_dir)).select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"), F.col("rating").alias("value"))
+    return similar_items(cells, n).select(F.col("item").alias("movie_id"), "position", F.col("similar").alias("similar_movie_id"), "similarity")
+
+
+CURRENT_RATINGS_SQL = f"""
+SELECT user_id, movie_id, rating, rated_at FROM ratings WHERE {_VALID_SQL}
+QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+"""
+SIMILAR_MOVIES_SQL = f"""
+WITH c AS ({CURRENT_RATINGS_SQL}),
+l AS (SELECT movie_id, SQRT(SUM(rating * rating)) AS length FROM c GROUP BY movie_id),
+p AS (SELECT x.movie_id, y.movie_id AS similar_movie_id, SUM(x.rating * y.rating) AS product
+      FROM c x JOIN c y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY ALL),
+s AS (SELECT p.movie_id, similar_movie_id, ROUND(product / (a.length * b.length), 9) AS similarity
+      FROM p JOIN l a ON a.movie_id = p.movie_id JOIN l b ON b.movie_id = similar_movie_id)
+SELECT movie_id, (ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id))::INTEGER AS position,
+       similar_movie_id, similarity
+FROM s QUALIFY position <= 10
+"""

@@ -259,3 +259,74 @@ m AS (SELECT id, MIN(c) AS circle_id FROM r GROUP BY id)
 SELECT p.id AS person_id, p.occupation, circle_id, COUNT(*) OVER (PARTITION BY circle_id) AS circle_size
 FROM p JOIN m ON m.id = p.id
 """
+
+
+def _follows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who follows whom, each once and nobody themselves."""
+    return _edges(spark, base_dir).where("src <> dst").select("src", "dst").distinct()
+
+
+def follower_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everybody's followers: how many, how many share the occupation or joined before, and who joined first."""
+    people = read_table(spark, base_dir, "people").select("person_id", "occupation", "joined_at")
+    same = F.col("src_occupation") == F.col("dst_occupation")
+    joined = F.struct(F.col("src_joined_at").alias("at"), F.col("src").alias("id"))
+    return graph.aggregate_messages(
+        _follows(spark, base_dir), people, "person_id",
+        n_followers=F.count(F.lit(1)), n_same_occupation=F.count_if(same), n_joined_before=F.count_if(F.col("src_joined_at") < F.col("dst_joined_at")),
+        first=F.min(F.when(F.col("src_joined_at").isNotNull(), joined)),
+    ).select("person_id", "n_followers", "n_same_occupation", "n_joined_before", F.col("first.id").alias("first_follower_id"))
+
+
+FOLLOWER_PROFILE_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM friendships WHERE src <> dst)
+SELECT e.dst AS person_id, COUNT(*) AS n_followers, COUNT(*) FILTER (a.occupation = b.occupation) AS n_same_occupation,
+       COUNT(*) FILTER (a.joined_at < b.joined_at) AS n_joined_before,
+       FIRST(a.person_id ORDER BY a.joined_at NULLS LAST, a.person_id) AS first_follower_id
+FROM e LEFT JOIN people a ON a.person_id = e.src LEFT JOIN people b ON b.person_id = e.dst GROUP BY e.dst
+"""
+
+
+def friend_suggestions(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` people whom most of those followed by a person follow, and the person doesn't yet."""
+    follows = _follows(spark, base_dir)
+    second = follows.select(F.col("src").alias("dst"), F.col("dst").alias("suggested_id"))
+    common = follows.join(second, "dst").where(F.col("src") != F.col("suggested_id")).groupBy("src", "suggested_id").agg(F.count(F.lit(1)).alias("n_common"))
+    new = common.join(follows.withColumnRenamed("dst", "suggested_id"), ["src", "suggested_id"], "left_anti")
+    order = Window.partitionBy("src").orderBy(F.col("n_common").desc(), "suggested_id")
+    best = new.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+    names = read_table(spark, base_dir, "people").select(F.col("person_id").alias("suggested_id"), F.col("name").alias("suggested_name"))
+    return best.join(names, "suggested_id", "left").select(F.col("src").alias("person_id"), "position", "suggested_id", "suggested_name", "n_common")
+
+
+FRIEND_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM friendships WHERE src <> dst),
+c AS (SELECT a.src, b.dst, COUNT(*) AS n_common FROM e a JOIN e b ON b.src = a.dst WHERE a.src <> b.dst GROUP BY ALL),
+r AS (SELECT *, (ROW_NUMBER() OVER (PARTITION BY src ORDER BY n_common DESC, dst))::INTEGER AS position
+      FROM c ANTI JOIN e USING (src, dst))
+SELECT src AS person_id, position, dst AS suggested_id, name AS suggested_name, n_common
+FROM r LEFT JOIN people ON person_id = dst WHERE position <= 10
+"""
+
+
+def home_feed(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The newest ``n`` posts of the people whom a person follows.
+
+    No feed holds more than ``n`` posts of one author, so each author's older
+    posts are left out before the join: a busy author costs as much as any other.
+    """
+    newest = [F.col("created_at").desc(), F.col("post_id").desc()]
+    posts = read_table(spark, base_dir, "posts").select("post_id", F.col("user_id").alias("author_id"), "created_at", "text").distinct()
+    recent = posts.withColumn("place", F.row_number().over(Window.partitionBy("author_id").orderBy(*newest))).where(F.col("place") <= n)
+    feed = _follows(spark, base_dir).withColumnRenamed("dst", "author_id").join(recent, "author_id")
+    ranked = feed.withColumn("position", F.row_number().over(Window.partitionBy("src").orderBy(*newest))).where(F.col("position") <= n)
+    return ranked.select(F.col("src").alias("person_id"), "position", "post_id", "author_id", "created_at", "text")
+
+
+HOME_FEED_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM friendships WHERE src <> dst),
+p AS (SELECT DISTINCT post_id, user_id, created_at, text FROM posts)
+SELECT src AS person_id, (ROW_NUMBER() OVER (PARTITION BY src ORDER BY created_at DESC, post_id DESC))::INTEGER AS position,
+       post_id, user_id AS author_id, created_at, text
+FROM e JOIN p ON user_id = dst QUALIFY position <= 20
+"""

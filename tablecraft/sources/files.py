@@ -97,6 +97,18 @@ def read_text_table(spark: SparkSession, path: str, delimiter: str = "\\t") -> D
     return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
 
 
+def write_text_table(df: DataFrame, path: str, delimiter: str = "\\t") -> None:
+    """Save string columns as lines of text under a first line with their names.
+
+    Every file starts with that line, so :func:`read_text_table` finds it first
+    in whatever order files are listed. Values must not hold ``delimiter``, line
+    breaks, or the characters 0 and 1, which the line writer uses itself.
+    """
+    line = F.concat_ws(delimiter, *df.columns).alias(delimiter.join(df.columns))
+    plain = {"header": True, "sep": "\1", "quote": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.select(line).write.mode("errorifexists").options(**plain).csv(path)
+
+
 def write_sequence_file(df: DataFrame, key_col: str, value_col: str, path: str) -> None:
     """Write string (key, value) pairs as a Hadoop SequenceFile.
 

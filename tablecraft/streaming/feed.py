@@ -15,6 +15,7 @@ from tablecraft.operators.relational import with_row_index
 from tablecraft.session import checkpointed, work_dir
 from tablecraft.sources.tables import read_table
 from tablecraft.streaming import posts as st
+from tablecraft.streaming import ratings as rating_stream
 
 PIECES = 4
 
@@ -35,10 +36,10 @@ def land(pieces_df: DataFrame, landing: str, i: int) -> None:
     )
 
 
-def _replay(spark, sf_dir, name, run_after_each):
+def _replay(spark, sf_dir, name, run_after_each, pieces=None):
     base = work_dir(spark, name)
     landing = os.path.join(base, "landing")
-    pieces = arrival_pieces(spark, sf_dir)
+    pieces = arrival_pieces(spark, sf_dir) if pieces is None else pieces
     out = None
     for i in range(PIECES):
         land(pieces, landing, i)
@@ -84,3 +85,14 @@ def stream_batch_hashtags(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
 
     return _replay(spark, sf_dir, "replay-batch-tags", run)
+
+
+def stream_current_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table of current ratings, updated after each of several pieces that arrive in no order of time."""
+    ratings = read_table(spark, sf_dir, "ratings")
+    pieces = ratings.withColumn("piece", F.pmod(F.xxhash64(*ratings.columns), F.lit(PIECES)).cast("int"))
+
+    def run(landing, base, i):
+        return rating_stream.update_current_ratings(spark, landing, os.path.join(base, "table"), os.path.join(base, "ckpt"), "piece-*")
+
+    return _replay(spark, sf_dir, "replay-ratings", run, pieces)

@@ -112,20 +112,25 @@ def batch_writer(target: str):
     return write
 
 
+def committed(spark: SparkSession, target: str, kind: str = "batch") -> list[int]:
+    """The numbers of the folders ``kind=<number>`` in ``target`` whose write was committed."""
+    fs, p = _fs(spark, target)
+    if not fs.exists(p):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(f"{kind}=")]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(int(f.getName().split("=")[1]) for f in folders if fs.exists(done(f, "_SUCCESS")))
+
+
 def latest_batch(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:
     """The newest committed batch folder written by :func:`batch_writer`."""
-    fs, p = _fs(spark, target)
-    folders = sorted(
-        s.getPath().getName() for s in fs.listStatus(p)
-        if s.isDirectory() and s.getPath().getName().startswith("batch=")
-        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
+    folders = committed(spark, target)
     if not folders:
         if schema is None:
             raise FileNotFoundError(f"no committed batch under {target}")
         return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{target.rstrip('/')}/{folders[-1]}")
+    return reader.parquet(f"{target.rstrip('/')}/batch={folders[-1]:010d}")
 
 
 def all_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "ratings", "movies", "people", "friendships", "posts", "messages", "flights",
-    "bank_lines", "biopsies", "credit_applications", "populations", "tax_rates",
+    "bank_lines", "biopsies", "credit_applications", "populations", "tax_rates", "orders",
 ]
 
 

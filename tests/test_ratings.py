@@ -19,6 +19,7 @@ CASES = [
     (rt.rating_grade_bands, rt.RATING_GRADE_BANDS_SQL, False),
     (rt.title_release_years, rt.TITLE_RELEASE_YEARS_SQL, False),
     (rt.genre_rating_summary, rt.GENRE_RATING_SUMMARY_SQL, False),
+    (rt.similar_movies, rt.SIMILAR_MOVIES_SQL, False),
 ]
 
 

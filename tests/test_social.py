@@ -20,6 +20,9 @@ CASES = [
     (so.friend_pair_check, so.FRIEND_PAIR_CHECK_SQL),
     (so.friendship_tie_shares, so.FRIENDSHIP_TIE_SHARES_SQL),
     (so.colleague_circles, so.COLLEAGUE_CIRCLES_SQL),
+    (so.follower_profile, so.FOLLOWER_PROFILE_SQL),
+    (so.friend_suggestions, so.FRIEND_SUGGESTIONS_SQL),
+    (so.home_feed, so.HOME_FEED_SQL),
 ]
 
 
