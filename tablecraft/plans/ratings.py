@@ -214,32 +214,39 @@ FROM ratings
 """
 
 
-def _als(rank=20, max_iter=15, reg=0.1, seed=42):
-    return ALS(
-        rank=rank,
-        maxIter=max_iter,
-        regParam=reg,
-        userCol="user_id",
-        itemCol="movie_id",
-        ratingCol="rating",
-        coldStartStrategy="drop",
-        seed=seed,
-        checkpointInterval=5,
-    )
-
-
-def _top_n(model, n: int) -> DataFrame:
-    return _exploded(model.recommendForAllUsers(n))
+class Recommender:
+    """A rank-20 factorisation of ``train(user_id, movie_id, rating)``.
 
+    The solver takes ids of 32 bits only, so users and movies are numbered
+    first; every result has their own ids again.
+    """
 
-def _exploded(recs: DataFrame) -> DataFrame:
-    exploded = recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec"))
-    return exploded.select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("rec.movie_id").cast("bigint").alias("movie_id"),
-        F.col("rec.rating").cast("double").alias("score"),
-    )
+    def __init__(self, train: DataFrame, rank: int = 20, max_iter: int = 15, reg: float = 0.1, seed: int = 42):
+        numbered = lambda c, n: rel.with_row_index(train.select(c).where(F.col(c).isNotNull()).distinct(), [c], n).select(c, F.col(n).cast("int")).transform(checkpointed)
+        self.users, self.movies = numbered("user_id", "user"), numbered("movie_id", "movie")
+        solver = ALS(
+            rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="movie", ratingCol="rating",
+            coldStartStrategy="drop", seed=seed, checkpointInterval=5,
+        )
+        self.model = solver.fit(self._known(train).select("user", "movie", "rating"))
+
+    def _known(self, ratings: DataFrame) -> DataFrame:
+        return ratings.join(self.users, "user_id").join(self.movies, "movie_id")
+
+    def predicted(self, ratings: DataFrame) -> DataFrame:
+        """``ratings`` whose user and movie are known, with a ``prediction``."""
+        return self.model.transform(self._known(ratings)).drop("user", "movie")
+
+    def best(self, n: int, users: DataFrame | None = None) -> DataFrame:
+        """The top ``n`` movies of every user, or of each ``user_id`` in ``users``."""
+        if users is None:
+            found = self.model.recommendForAllUsers(n)
+        else:
+            found = self.model.recommendForUserSubset(self.users.join(users.select("user_id").distinct(), "user_id"), n)
+        rows = found.select("user", F.posexplode("recommendations").alias("place", "rec")).select("user", "place", "rec.movie", "rec.rating")
+        return rows.join(self.users, "user").join(self.movies, "movie").select(
+            "user_id", (F.col("place") + 1).cast("int").alias("position"), "movie_id", F.col("rating").cast("double").alias("score")
+        )
 
 
 def movie_recommendations(spark: SparkSession, base_dir: str, n: int = 6) -> DataFrame:
@@ -249,15 +256,13 @@ def movie_recommendations(spark: SparkSession, base_dir: str, n: int = 6) -> Dat
     against items block by block and keeps a bounded top-n per user.
     """
     train = _ratings(spark, base_dir).filter(valid_star_rating(F.col("rating")))
-    model = _als().fit(train.select("user_id", "movie_id", "rating"))
-    return _top_n(model, n)
+    return Recommender(train.select("user_id", "movie_id", "rating")).best(n)
 
 
 def recommendations_for(spark: SparkSession, base_dir: str, users: DataFrame, n: int = 6) -> DataFrame:
     """Top ``n`` movies for each ``user_id`` of ``users`` that has valid ratings."""
     train = _ratings(spark, base_dir).filter(valid_star_rating(F.col("rating")))
-    model = _als().fit(train.select("user_id", "movie_id", "rating"))
-    return _exploded(model.recommendForUserSubset(users.select("user_id").distinct(), n))
+    return Recommender(train.select("user_id", "movie_id", "rating")).best(n, users)
 
 
 def active_rater_recommendations(spark: SparkSession, base_dir: str, raters: int = 10, n: int = 6) -> DataFrame:
@@ -278,11 +283,11 @@ def recommender_workflow(
     split = ratings_train_test_split(spark, base_dir, seed=seed).transform(checkpointed)
     train = split.filter(F.col("fold") == "train").select("user_id", "movie_id", "rating")
     test = split.filter(F.col("fold") == "test").select("user_id", "movie_id", "rating")
-    model = _als(seed=seed % 100000).fit(train)
+    model = Recommender(train, seed=seed % 100000)
     target = out_dir or work_dir(spark, "recommendations")
-    _top_n(model, 6).write.mode("errorifexists").parquet(target)
+    model.best(6).write.mode("errorifexists").parquet(target)
 
-    scored = model.transform(test)
+    scored = model.predicted(test)
     mean = train.agg(F.avg("rating").alias("mu"))
     err = scored.crossJoin(F.broadcast(mean)).agg(
         F.count(F.lit(1)).alias("n_scored"),

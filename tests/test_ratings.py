@@ -96,3 +96,15 @@ def test_recommendations_for_chosen_users(spark, sf001):
         assert [r["position"] for r in mine] == [1, 2, 3, 4, 5, 6]
         assert len({r["movie_id"] for r in mine}) == 6
         assert all(a["score"] >= b["score"] for a, b in zip(mine, mine[1:]))
+
+
+def test_recommendations_for_ids_of_more_than_32_bits(spark):
+    far = 2**60
+    rows = [(far + u, -far - m, float(1 + (u * m) % 5)) for u in range(12) for m in range(8) if (u + m) % 3]
+    model = rt.Recommender(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), rank=2, max_iter=2)
+    found = model.best(3).collect()
+    assert {r.user_id for r in found} == {r[0] for r in rows} and len(found) == 36
+    assert {r.movie_id for r in found} <= {r[1] for r in rows}
+    asked = spark.createDataFrame([(far + 3,), (5,)], "user_id long")
+    assert sorted(r.position for r in model.best(3, asked).collect()) == [1, 2, 3]
+    assert model.predicted(spark.createDataFrame([(far, -far - 1, 3.0), (1, 1, 3.0)], "user_id long, movie_id long, rating double")).count() == 1
