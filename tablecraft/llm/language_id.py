@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.llm.words import id_text
+
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def distinct_words(text: str) -> str:
@@ -80,4 +82,5 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], block: int = 4000,
             found = pd.DataFrame([best(t) for t in batch["text"]], columns=["lang_pred", "score", "reliable"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
 
-    return docs.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double, reliable boolean")
+    found = docs.select(id_text(), "text").mapInPandas(predict, "doc_id string, lang_pred string, score double, reliable boolean")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

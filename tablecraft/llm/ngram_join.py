@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.llm.words import id_text
 from tablecraft.operators.graph import connected_components
 from tablecraft.session import checkpointed
 
@@ -161,12 +162,13 @@ def prefix_sets(docs: DataFrame, width: int, similarity: float, chunks: int, buc
             rows.append((doc_id, n, d if n else None, group, skipped, keys, s.view(np.int64) if keys is not None else None))
         return pd.DataFrame(rows, columns=["doc_id", "n", "digest", "prefix", "skipped", "keys", "shingles"])
 
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"))
+    dealt = docs.select(id_text(), "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"))
     sent = dealt.groupBy("chunk").applyInPandas(tally, "chunk long, bucket int, tails binary, counts binary")
     answers = sent.groupBy("bucket").applyInPandas(answer, "chunk long, bucket int, steps binary")
-    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
-        order, "doc_id long, n long, digest binary, prefix binary, skipped int, keys array<long>, shingles array<long>"
+    ordered = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
+        order, "doc_id string, n long, digest binary, prefix binary, skipped int, keys array<long>, shingles array<long>"
     )
+    return ordered.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _may_link(similarity: float) -> Column:

@@ -12,6 +12,8 @@ from tablecraft.session import checkpointed
 
 #: Words in a window whose repetition counts.
 WINDOW = 5
+#: Bits that a window's position gets beside its hash; longer texts keep the two apart.
+PLACE_BITS = 24
 SYMBOLS = "#*$%&|<>"
 
 
@@ -31,8 +33,11 @@ def _repeated_words(words: Column) -> Column:
 
     def likely(h: Column) -> Column:
         """Positions whose hash, without its upper bits, occurs again."""
-        placed = F.sort_array(F.transform(h, lambda x, i: F.shiftleft(x, 24).bitwiseOR(i.cast("long"))))
-        return F.transform(bound(placed, lambda o: beside(o, lambda x: F.shiftright(x, 24))), lambda x: x.bitwiseAND(F.lit(0xFFFFFF)).cast("int"))
+        placed = F.sort_array(F.transform(h, lambda x, i: F.shiftleft(x, PLACE_BITS).bitwiseOR(i.cast("long"))))
+        short = F.transform(bound(placed, lambda o: beside(o, lambda x: F.shiftright(x, PLACE_BITS))), lambda x: x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int"))
+        paired = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
+        long = F.transform(bound(paired, lambda o: beside(o, lambda x: x["hash"])), lambda x: x["at"])
+        return F.when(F.size(h) <= 1 << PLACE_BITS, short).otherwise(long)
 
     def repeated(at: Column) -> Column:
         whole = F.transform(at, lambda p: F.struct(F.concat_ws(" ", F.slice(words, p + 1, WINDOW)).alias("w"), p.alias("at")))
@@ -143,8 +148,11 @@ def _counts(rows: DataFrame, cuts: dict[str, list[float]]) -> dict[str, list[tup
     return out
 
 
-def _best(counts: dict[str, list[tuple[int, int]]], cuts: dict[str, list[float]], least: int) -> tuple[float, Condition, int, int] | None:
-    """The condition with the purest rows, weighted towards covering many."""
+def _best(counts: dict[str, list[tuple[int, int]]], cuts: dict[str, list[float]], least: int, barred: set[tuple[str, bool]] = frozenset()) -> tuple[float, Condition, int, int] | None:
+    """The condition with the purest rows, weighted towards covering many.
+
+    ``barred`` names features and sides (above or not) that it may not use.
+    """
     best = None
     for name, slots in counts.items():
         low, high = sum(x for x, _ in slots), sum(y for _, y in slots)
@@ -152,7 +160,7 @@ def _best(counts: dict[str, list[tuple[int, int]]], cuts: dict[str, list[float]]
         for threshold, (a, b) in zip(cuts[name], slots):
             under = [under[0] + a, under[1] + b]
             for above, p, n in ((False, *under), (True, low - under[0], high - under[1])):
-                if p >= least:
+                if p >= least and (name, above) not in barred:
                     # m-estimate of the purity, times the root of the share of low texts that stay.
                     worth = (p + 1) / (p + n + 4) * (p / max(low, 1)) ** 0.25
                     if best is None or worth > best[0]:
@@ -168,7 +176,8 @@ def learn_rules(
     Sequential covering: a rule grows by the condition that leaves the purest
     rows, loses again the conditions that don't help on rows held back for
     pruning, and enters the list if at least ``purity`` of the held-back rows it
-    covers are of low quality; then the rows it covers are set aside. Spark
+    covers are of low quality; then the rows it covers are set aside. A rule that
+    fails there bars its first condition's feature and side from starting another. Spark
     counts over all labelled rows; the driver sees sums by feature and threshold
     only. Without labels of both kinds the list is empty.
     """
@@ -188,11 +197,11 @@ def learn_rules(
     rules: list[Rule] = []
     if not all(cuts.values()):
         return rules
-    left = rows
+    left, barred = rows, set()
     while len(rules) < most_rules:
         covered, conditions = left.where(~F.col("prune")), []
         while len(conditions) < most_conditions:
-            found = _best(_counts(covered, cuts), cuts, least)
+            found = _best(_counts(covered, cuts), cuts, least, set() if conditions else barred)
             if not found or found[1] in conditions:
                 break
             conditions.append(found[1])
@@ -206,7 +215,8 @@ def learn_rules(
         scored = [((held[2 * k] or 0) + 1, (held[2 * k + 1] or 0)) for k in range(len(ends))]
         k = max(range(len(ends)), key=lambda k: ((scored[k][0] - scored[k][1]) / sum(scored[k]), -k))
         if scored[k][0] < 2 or (scored[k][0] - 1) < purity * (sum(scored[k]) - 1):
-            break
+            barred.add((conditions[0].feature, conditions[0].above))
+            continue
         rules.append(ends[k])
         left = left.where(~ends[k].column())
     return rules

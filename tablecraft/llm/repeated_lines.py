@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.llm.words import id_text
 from tablecraft.session import checkpointed
 
 #: Units end at a line break, or at the blank after a full stop, question or exclamation mark.
@@ -60,7 +61,8 @@ def units(docs: DataFrame, least_words: int = 8) -> DataFrame:
             rows = [(doc_id, *p) for doc_id, text in zip(batch["doc_id"], batch["text"]) for p in _passages(text or "", least_words)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "digest", "overlaps"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, start int, end int, digest binary, overlaps boolean")
+    found = docs.select(id_text(), "text").mapInPandas(cut, "doc_id string, start int, end int, digest binary, overlaps boolean")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def repeated_units(docs: DataFrame, least_words: int = 8) -> DataFrame:

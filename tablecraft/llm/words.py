@@ -17,6 +17,12 @@ def word_list(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")
 
 
+def id_text() -> Column:
+    """``doc_id`` as text, for pandas: it turns whole numbers beside a null into
+    floats, which can't hold large ones."""
+    return F.col("doc_id").cast("string").alias("doc_id")
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and all other letters as they are; null is empty.
 
