@@ -1,4 +1,8 @@
-from tablecraft.plans.messages import save_spam_filter
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+
+from tablecraft.plans.messages import labelled_messages
 from tablecraft.sources.tables import SCHEMAS
 from tablecraft.streaming.messages import classify_arrivals
 
@@ -11,7 +15,9 @@ def test_results_do_not_depend_on_how_the_stream_is_cut(spark, tmp_path):
     table = spark.createDataFrame(ROWS, SCHEMAS["messages"])
     table.write.parquet(str(tmp_path / "messages.parquet"))
     model = str(tmp_path / "model")
-    save_spam_filter(spark, str(tmp_path), model, iterations=5)
+    # Any saved pipeline from tokens to a probability will do; this one is quick to fit.
+    stages = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=1000), NaiveBayes()]
+    Pipeline(stages=stages).fit(labelled_messages(spark, str(tmp_path))).write().save(model)
     results = []
     for name, pieces in {"whole": [ROWS], "cut": [ROWS[40:], ROWS[:7], ROWS[7:40]]}.items():
         base = str(tmp_path / name)
