@@ -2,9 +2,9 @@
 table, written as DataFrame joins and aggregates.
 
 Iterative algorithms (components, breadth-first hops, bounded shortest paths,
-PageRank) checkpoint their state every round to the session's checkpoint
+PageRank) checkpoint their state every round, or every few rounds, to the session's checkpoint
 folder, so plans do not grow with the number of rounds and a lost executor
-only recomputes the current round. Searches end when nothing new is reached;
+only recomputes the rounds since. Searches end when nothing new is reached;
 components and PageRank raise if they fail to converge, rather than return a
 partial answer.
 High-degree vertices are handled by aggregating before every shuffle and by
@@ -233,6 +233,7 @@ def pagerank(
     reset: float = 0.15,
     tol: float = 1e-4,
     id_col: str = "id",
+    rounds_per_job: int = 6,
 ) -> DataFrame:
     """PageRank of a directed multigraph, ranks summing to the vertex count.
 
@@ -240,54 +241,52 @@ def pagerank(
     + dangling mass / N), iterated until no rank moves by more than ``tol``.
     Parallel edges are counted once per row but shipped as one weighted edge.
 
-    Each round is one checkpointed table holding the new and the previous
-    rank; the convergence test and the rescaling total are read from it in
-    one small aggregate, and the rescaling factor is applied in the next
-    round's expression.
+    Dangling mass adds the same amount to every vertex. The equation is linear,
+    so that amount only scales its solution: the rounds leave it out, and the
+    ranks are scaled to their total when they are compared and returned.
+    ``rounds_per_job`` rounds are one plan, in which the edges are shuffled by
+    source once and each round shuffles only what the vertices receive.
+
+    Once the last two moves of all ranks point the same way, one shrinking
+    geometric series is left, and the ranks jump to its sum. The test for the end
+    is always made on plain rounds, and the second half of the allowed rounds
+    makes no jumps, so they can't keep the ranks from settling.
     """
     n = vertices.count()
     multi = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("m"))
-    outdeg = edges.groupBy(F.col("src").alias(id_col)).agg(F.count(F.lit(1)).cast("double").alias("od"))
-    links = multi.join(outdeg.withColumnRenamed(id_col, "src"), "src").select(
-        "src", "dst", (F.col("m") / F.col("od")).alias("share")
+    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("od"))
+    links = multi.join(outdeg, "src").select(
+        "src", "dst", ((1 - reset) * F.col("m") / F.col("od")).alias("share")
     ).transform(checkpointed)
-    state = (
-        vertices.select(id_col)
-        .join(outdeg.select(id_col, F.lit(False).alias("_has_out")), id_col, "left")
-        .select(id_col, F.col("_has_out").isNull().alias("dangling"), F.lit(1.0).alias("rank"))
-        .transform(checkpointed)
-    )
-    scale = 1.0
-    for _ in range(MAX_ROUNDS):
-        cur = state.select(id_col, "dangling", (F.col("rank") * scale).alias("old"))
-        contrib = (
-            links.join(cur.select(F.col(id_col).alias("src"), "old"), "src")
-            .groupBy(F.col("dst").alias(id_col))
-            .agg(F.sum(F.col("old") * F.col("share")).alias("c"))
-        )
-        dangling = cur.filter("dangling").agg(F.coalesce(F.sum("old"), F.lit(0.0)).alias("dm"))
-        nxt = (
-            cur.join(contrib, id_col, "left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
-                id_col,
-                "dangling",
-                "old",
-                (reset + (1 - reset) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n)).alias("rank"),
+    ids = vertices.select(id_col).transform(checkpointed)
+    start = ids.withColumn("rank", F.lit(1.0))
+    rank, old, older = F.col("rank"), F.col("old"), F.col("older")
+    for done in range(0, MAX_ROUNDS, rounds_per_job):
+        rounds = [start]
+        for _ in range(rounds_per_job):
+            received = (
+                links.join(rounds[-1].select(F.col(id_col).alias("src"), "rank"), "src")
+                .groupBy(F.col("dst").alias(id_col))
+                .agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
             )
-        )
-        nxt = nxt.transform(checkpointed)
-        stats = nxt.agg(
-            F.sum("rank").alias("tot"),
-            F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"),
-            F.max("rank").alias("top"),
+            rounds.append(ids.join(received, id_col, "left").select(id_col, (reset + F.coalesce("received", F.lit(0.0))).alias("rank")))
+        last = rounds[-1].join(rounds[-2].withColumnRenamed("rank", "old"), id_col)
+        last = last.join(rounds[-3].withColumnRenamed("rank", "older"), id_col).transform(checkpointed)
+        s = last.agg(
+            F.sum(rank).alias("total"), F.sum(old).alias("old_total"), F.max(old).alias("top"), F.max(F.abs(rank - old)).alias("moved"),
+            F.sum((rank - old) * (old - older)).alias("both"), F.sum((rank - old) ** 2).alias("now"), F.sum((old - older) ** 2).alias("before"),
         ).first()
-        state = nxt
-        scale = n / stats["tot"] if stats["tot"] else 1.0
-        # |rank * scale - old| <= |rank - old| + |scale - 1| * max rank
-        bound = (stats["d"] or 0.0) + abs(scale - 1.0) * (stats["top"] or 0.0)
-        if bound <= tol:
-            return state.select(id_col, (F.col("rank") * scale).alias("rank"))
+        if not n:
+            return last.select(id_col, "rank")
+        scale = n / s["total"]
+        # |rank * scale - old * old_scale| <= |rank - old| * scale + old * |scale - old_scale|
+        if s["moved"] * scale + s["top"] * abs(scale - n / s["old_total"]) <= tol:
+            return last.select(id_col, (rank * scale).alias("rank"))
+        jump = 0.0
+        if done < MAX_ROUNDS / 2 and s["both"] > 0 and s["both"] ** 2 > 0.98 * s["now"] * s["before"]:
+            shrinks = min(s["both"] / s["before"], 1 - reset)
+            jump = shrinks / (1 - shrinks)
+        start = last.select(id_col, (rank + jump * (rank - old)).alias("rank"))
     raise NotConverged("PageRank did not converge")
 
 

@@ -9,8 +9,8 @@ and every feature stage is fitted on training rows only.
 
 from __future__ import annotations
 
-
-from pyspark.ml import Pipeline
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
@@ -19,6 +19,7 @@ from pyspark.ml.feature import (
     CountVectorizerModel,
     IndexToString,
     VectorAssembler,
+    VectorSlicer,
     Word2Vec,
 )
 from pyspark.ml.functions import vector_to_array
@@ -326,13 +327,23 @@ def word_vectors(spark: SparkSession, base_dir: str, size: int = 3, seed: int =
     return model.transform(t).select("message_id", vector_to_array("v").alias("vector"))
 
 
-def _features_pipeline_spam(iterations: int = 200):
-    return Pipeline(stages=[
+def fit_spam_filter(train: DataFrame, iterations: int = 200) -> PipelineModel:
+    """Fit hashed term counts, their tf-idf weights and a logistic regression on both.
+
+    Hash slots that no training message uses can't get a weight, so the
+    regression is fitted without them. That leaves a few thousand of the
+    524,288 slots in a small corpus and a gradient of that length.
+    """
+    features = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=VOCAB_SIZE),
         IDF(inputCol="tf", outputCol="tfidf"),
-        VectorAssembler(inputCols=["tf", "tfidf"], outputCol="features"),
-        LogisticRegression(maxIter=iterations, regParam=1e-4, elasticNetParam=1e-4),
-    ])
+        VectorAssembler(inputCols=["tf", "tfidf"], outputCol="slots"),
+    ]).fit(train)
+    used = np.flatnonzero(features.stages[1].docFreq).tolist() or [0]
+    slicer = VectorSlicer(inputCol="slots", outputCol="features", indices=used + [VOCAB_SIZE + i for i in used])
+    rows = slicer.transform(features.transform(train)).select("label", "features").transform(checkpointed)
+    classifier = LogisticRegression(maxIter=iterations, regParam=1e-4, elasticNetParam=1e-4).fit(rows)
+    return PipelineModel(stages=[*features.stages, slicer, classifier])
 
 
 def _spam_split(spark: SparkSession, base_dir: str, seed: int) -> DataFrame:
@@ -342,7 +353,7 @@ def _spam_split(spark: SparkSession, base_dir: str, seed: int) -> DataFrame:
 def save_spam_filter(spark: SparkSession, base_dir: str, path: str, seed: int = SPAM_SEED, iterations: int = 200) -> None:
     """Fit the features and the model of :func:`spam_workflow` on its training rows and save them to ``path``."""
     train = _spam_split(spark, base_dir, seed).where("_fold = 'train'").transform(checkpointed)
-    _features_pipeline_spam(iterations).fit(train).write().save(path)
+    fit_spam_filter(train, iterations).write().save(path)
 
 
 def spam_workflow(
@@ -356,7 +367,7 @@ def spam_workflow(
     """
     m = _spam_split(spark, base_dir, seed).transform(checkpointed)
     train, test = m.filter(F.col("_fold") == "train"), m.filter(F.col("_fold") == "test")
-    model = _features_pipeline_spam().fit(train)
+    model = fit_spam_filter(train)
     p = models.positive_probability()
     scored = model.transform(test).select(
         "message_id", "class", "label", F.col("prediction"), p.alias("p")

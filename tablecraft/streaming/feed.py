@@ -16,6 +16,7 @@ from tablecraft.session import checkpointed, work_dir
 from tablecraft.sources.tables import read_table
 from tablecraft.streaming import posts as st
 from tablecraft.streaming import ratings as rating_stream
+from tablecraft.streaming import sessions as session_stream
 
 PIECES = 4
 
@@ -96,3 +97,14 @@ def stream_current_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return rating_stream.update_current_ratings(spark, landing, os.path.join(base, "table"), os.path.join(base, "ckpt"), "piece-*")
 
     return _replay(spark, sf_dir, "replay-ratings", run, pieces)
+
+
+def stream_posting_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every author's posting sessions, updated after each of several pieces that arrive in no order of time."""
+    posts = read_table(spark, sf_dir, "posts")
+    pieces = posts.withColumn("piece", F.pmod(F.xxhash64("post_id", "received_at"), F.lit(PIECES)).cast("int"))
+
+    def run(landing, base, i):
+        return session_stream.update_sessions(spark, landing, os.path.join(base, "table"), os.path.join(base, "ckpt"), "piece-*")
+
+    return session_stream.with_names(_replay(spark, sf_dir, "replay-sessions", run, pieces), read_table(spark, sf_dir, "people"))

@@ -83,3 +83,16 @@ def test_graph_operators_on_small_made_up_graph(spark):
     cost = {r.id: r.cost for r in graph.bounded_shortest_paths(v, e, src, 5).collect()}
     assert cost[1] == 0 and cost[2] == 5 and cost[3] == 6 and cost[4] == 15
     assert cost[7] == float("inf")
+
+
+def test_pagerank_settles_on_awkward_graphs(spark):
+    from tablecraft.operators import graph
+
+    # Made-up graphs: a ring with a tail, two vertices that swap their rank, and one without any link.
+    for edges in ([(i, (i + 1) % 7) for i in range(7)] + [(0, 9)], [(1, 2), (2, 1), (3, 1)], [(1, 1), (2, 3)]):
+        e = spark.createDataFrame(edges, "src bigint, dst bigint")
+        got = {r.id: r["rank"] for r in graph.pagerank(graph.vertex_ids(e), e).collect()}
+        expected = _pagerank_brute(edges, tol=1e-9)
+        assert got.keys() == expected.keys() and all(abs(got[v] - expected[v]) <= 1e-3 * expected[v] for v in got)
+    none = e.limit(0)
+    assert graph.pagerank(graph.vertex_ids(none), none).collect() == []
