@@ -69,18 +69,18 @@ def format_chats(turns: DataFrame, ranks_path: str | None = None, learn: str = "
         (F.octet_length("head") / 4).cast("int").alias("before"), (F.octet_length("body") / 4).cast("int").alias("length"))))
     whole = rows.groupBy("conv_id").agg(parts.alias("turns"))
 
-    def moved(state, x):
-        """Adds a turn's text to the spans, and its length to where the next begins."""
-        at = state["at"] + x["before"]
-        spans = F.when(x["role"] == learn, F.concat(state["spans"], F.array(at, at + x["length"]))).otherwise(state["spans"])
-        return F.struct((state["at"] + (F.octet_length(x["ids"]) / 4).cast("int")).alias("at"), spans.alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("spans"))
-    return whole.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"),
-        F.aggregate("turns", F.lit(b""), lambda out, x: F.concat(out, x["ids"])).alias("ids"),
-        F.aggregate("turns", start, moved, lambda s: s["spans"]).alias("spans"),
-    )
+    @F.pandas_udf("struct<ids:binary,spans:array<int>>")
+    def joined(turns: pd.Series) -> pd.DataFrame:
+        """The ids of all turns, and where the texts to learn from lie: each turn starts at the sum of the lengths before it."""
+        out = []
+        for parts in turns:
+            ends = np.cumsum([len(x["ids"]) // 4 for x in parts])
+            texts = [(e - len(x["ids"]) // 4 + x["before"], x["length"]) for e, x in zip(ends.tolist(), parts) if x["role"] == learn]
+            out.append((b"".join(x["ids"] for x in parts), [at for a, n in texts for at in (a, a + n)]))
+        return pd.DataFrame(out, columns=["ids", "spans"])
+
+    done = whole.select("conv_id", F.size("turns").cast("long").alias("n_turns"), joined("turns").alias("chat"))
+    return done.select("conv_id", "n_turns", "chat.ids", "chat.spans")
 
 
 def loss_mask(n: int, spans: np.ndarray) -> np.ndarray:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import tiktoken
@@ -50,14 +52,18 @@ def random_spans(text: str, taken: list[tuple[int, int, int]], tokenizer: tiktok
     """Long strings of letters and digits that take many tokens for their length.
 
     Readable parts of a path or name can hide a key in the average of the whole,
-    so the parts of a run that passes are tested too.
+    so the parts of a run that passes are tested too. ``taken`` is in order of start.
     """
+    starts = [a for a, _, _ in taken]
+    # How far the spans up to each one reach; they may overlap.
+    reach = list(accumulate((b for _, _, b in taken), max))
 
     def search(start: int, end: int, level: int) -> Iterator[tuple[int, int, int]]:
         word = text[start:end]
         if HARMLESS.fullmatch(word):
             return
-        free = not any(a < end and start < b for a, _, b in taken)
+        before = bisect_left(starts, end)
+        free = not before or reach[before - 1] <= start
         if free and any(map(str.isdigit, word)) and any(map(str.isalpha, word)) and len(word) < ratio * len(tokenizer.encode_ordinary(word)):
             yield start, len(BASE_KINDS), end
             return
