@@ -67,6 +67,18 @@ def windowed_counts(rows: DataFrame, key: str, size: str, slide: str | None = No
     )
 
 
+def sliding_from_panes(panes: DataFrame, key: str, size: str, slide: str) -> DataFrame:
+    """Counts per (sliding window, key) as sums of counts in shorter windows, the panes.
+
+    ``size`` and ``slide`` must both be multiples of the panes' length, so that each
+    pane lies in a window whole or not at all.
+    """
+    w = F.window("window_start", size, slide)
+    return panes.groupBy(w.alias("w"), key).agg(F.sum("n").alias("n")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "n"
+    )
+
+
 def top_per_window(counts: DataFrame, key: str, k: int = 5) -> DataFrame:
     """The ``k`` keys with the highest count per window (ties by key) and the
     number of distinct keys in the window. Windows are partitions here, each
@@ -266,12 +278,15 @@ def stream_batch_hashtags(spark: SparkSession, source_dir: str, table_glob: str
 def trending_hashtags(spark: SparkSession, source_dir: str, table_glob: str = "posts.parquet",
                       sink_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Top five tags of every 15-second window sliding by 10 seconds, with the
-    number of distinct tags per window; ranked each trigger from the complete
-    windowed counts."""
+    number of distinct tags per window.
+
+    The stream keeps counts of 5-second panes, so each post updates one of them
+    and not every window that holds it; windows are summed up and ranked after
+    each trigger."""
     sink, ckpt = _dirs(spark, "trending", sink_dir, checkpoint_dir)
     tags = post_tags(post_stream(spark, source_dir, table_glob))
-    counts = windowed_counts(tags, "tag", "15 seconds", "10 seconds")
-    run_complete(counts, sink, ckpt, transform=lambda b: top_per_window(b, "tag", 5))
+    panes = windowed_counts(tags, "tag", "5 seconds")
+    run_complete(panes, sink, ckpt, transform=lambda b: top_per_window(sliding_from_panes(b, "tag", "15 seconds", "10 seconds"), "tag", 5))
     return latest_batch(
         spark, sink,
         "window_start TIMESTAMP, window_end TIMESTAMP, position INT, tag STRING, n BIGINT, "

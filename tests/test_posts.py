@@ -85,3 +85,10 @@ def test_a_half_written_batch_is_written_anew(spark, tmp_path):
     for _ in range(2):
         write(batch, 3)
     assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "batch=0000000003")).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_windows_are_sums_of_fewer_panes(spark, sf001):
+    tags = st.post_tags(spark.read.parquet(os.path.join(sf001, "posts.parquet")))
+    panes, windows = st.windowed_counts(tags, "tag", "5 seconds"), st.windowed_counts(tags, "tag", "15 seconds", "10 seconds")
+    assert sorted(map(tuple, st.sliding_from_panes(panes, "tag", "15 seconds", "10 seconds").collect())) == sorted(map(tuple, windows.collect()))
+    assert panes.count() < windows.count()
