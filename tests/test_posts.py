@@ -59,6 +59,13 @@ def test_late_rows_are_dropped_only_in_append_mode(spark, tmp_path):
     assert "late" not in words and {"a", "b", "c"} <= words
 
 
+def test_running_counts_keep_their_state_on_disk(spark, sf001, tmp_path):
+    before = dict(spark.conf.getAll)
+    st.stream_windowed_word_count(spark, sf001, checkpoint_dir=str(tmp_path / "checkpoint"))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert dict(spark.conf.getAll) == before
+
+
 def test_topics_and_fit(spark, odd_dir):
     topics = ps.post_topics(spark, odd_dir, max_iter=5).collect()
     assert {r.topic for r in topics} == set(range(5))
