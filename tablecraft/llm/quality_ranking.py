@@ -5,10 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm.quality_rules import features, text_statistics
+from tablecraft.operators.relational import with_row_index
+from tablecraft.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -33,39 +37,45 @@ def inputs() -> dict[str, Column]:
     return named | {f"root_{n}": F.sqrt(c) for n, c in named.items()}
 
 
-def learn_ranking(
-    docs: DataFrame, labels: DataFrame, cutoff: float = 0.3, most_labels: int = 20_000, partners: int = 20, ridge: float = 1e-3, rounds: int = 400, seed: int = 11
-) -> Ranking:
+def learn_ranking(docs: DataFrame, labels: DataFrame, cutoff: float = 0.3, partners: int = 20, ridge: float = 1e-3, rounds: int = 100) -> Ranking:
     """Learn to rank ``docs(doc_id, text)`` labelled ``quality`` 1 above those labelled 0.
 
-    Every low text meets ``partners`` high ones; the weights minimise the
+    Every labelled text takes part: each low one meets ``partners`` high ones, or
+    as many as it takes for all high ones to be met. The weights minimise the
     logistic loss of the features' differences. The threshold is the quantile of
-    the scores that leaves as many texts below it as are labelled low. At most
-    ``most_labels`` labels are used, those whose ids hash lowest. Without labels
-    of both kinds every score lies at the middle.
+    the scores that leaves as many texts below it as are labelled low. Without
+    labels of both kinds every score lies at the middle.
     """
-    marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    marks = marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(most_labels)
-    rows = text_statistics(docs.select("doc_id", "text").join(F.broadcast(marks.select("doc_id")), "doc_id", "left_semi")).join(marks, "doc_id")
     names = list(inputs())
-    got = np.array(rows.select("quality", *[c.alias(n) for n, c in inputs().items()]).orderBy("doc_id").collect(), float).reshape(-1, len(names) + 1)
-    good, x = got[:, 0] > 0, got[:, 1:]
-    if good.all() or not good.any():
+    marks = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    # Texts are counted before the join, so that it moves numbers only.
+    rows = text_statistics(docs.select("doc_id", "text")).join(marks, "doc_id").select("doc_id", "good", *[c.alias(n) for n, c in inputs().items()]).transform(checkpointed)
+    totals = rows.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("low"), *[F.stddev_pop(n).alias(n) for n in names]).first()
+    if not totals["good"] or not totals["low"]:
         return Ranking({}, 0.0, 0.5)
-    spread = x.std(axis=0)
-    x = x / np.where(spread > 0, spread, 1)
-    rng = np.random.default_rng(seed)
-    low = np.repeat(np.flatnonzero(~good), partners)
-    apart = x[rng.choice(np.flatnonzero(good), len(low))] - x[low]
-    w, speed = np.zeros(len(names)), np.zeros(len(names))
-    step = 4 / (np.square(apart).sum(axis=1).mean() + ridge)
-    for _ in range(rounds):
-        ahead = w + 0.9 * speed
-        slope = -(apart / (1 + np.exp(np.clip(apart @ ahead, -500, 500)))[:, None]).mean(axis=0) + ridge * ahead
-        speed = 0.9 * speed - step * slope
-        w = w + speed
-    threshold = float(np.quantile(x @ w, 1 - good.mean()))
-    return Ranking(dict(zip(names, (w / np.where(spread > 0, spread, 1)).tolist())), threshold, cutoff)
+    spread = np.array([totals[n] or 1.0 for n in names])
+
+    scaled = rows.select("good", F.xxhash64("doc_id").alias("drawn"), F.array(*[F.col(n) / float(s) for n, s in zip(names, spread)]).alias("x"))
+    low = with_row_index(scaled.where("not good"), ["drawn"], "place").select("place", F.col("x").alias("low"))
+    high = with_row_index(scaled.where("good"), ["drawn"], "place").select(F.col("place").alias("partner"), F.col("x").alias("high"))
+    each = max(partners, -(-totals["good"] // totals["low"]))
+    # Meetings are numbered through; high texts take turns in that order.
+    met = low.select("low", F.explode(F.transform(F.sequence(F.lit(0), F.lit(each - 1)), lambda i: F.col("place") + i * totals["low"])).alias("meeting"))
+    pairs = met.withColumn("partner", F.col("meeting") % totals["good"]).join(high, "partner")
+    # The solver wants two classes, so every other difference is turned round.
+    turned = F.when(F.col("meeting") % 2 == 0, 1.0).otherwise(-1.0)
+    apart = pairs.select((turned > 0).cast("double").alias("label"), array_to_vector(F.zip_with("high", "low", lambda h, l: (h - l) * turned)).alias("features"))
+    solver = LogisticRegression(fitIntercept=False, standardization=False, regParam=ridge, maxIter=rounds)
+    # Every round is a job of its own, which few large tasks keep short.
+    apart = apart.transform(checkpointed).coalesce(max(1, round(each * totals["low"] / 250_000)))
+    weights = dict(zip(names, (solver.fit(apart).coefficients.toArray() / spread).tolist()))
+
+    # The quantile lies between two neighbours in the order of scores.
+    scores = with_row_index(rows.select(sum((F.col(n) * w for n, w in weights.items()), F.lit(0.0)).alias("score")), ["score"], "place")
+    n = totals["good"] + totals["low"]
+    place, part = divmod(totals["low"] * (n - 1), n)
+    near = [r["score"] for r in scores.where(F.col("place").between(place, place + 1)).orderBy("place").collect()]
+    return Ranking(weights, near[0] + (near[-1] - near[0]) * part / n, cutoff)
 
 
 def ranked(docs: DataFrame, ranking: Ranking) -> DataFrame:
