@@ -87,9 +87,11 @@ def topic_fit(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 20
     """Log likelihood, mean per-document log likelihood and log perplexity of
     a fitted topic model on the post corpus."""
     model, corpus, _ = _fit_topics(spark, base_dir, k, max_iter, vocab_size, seed)
-    n = corpus.count()
+    count = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda total, x: total + x)
+    n, tokens = corpus.agg(F.count(F.lit(1)), F.sum(count)).first()
+    # Perplexity is the likelihood per token; the model would infer all documents anew for it.
     ll = float(model.logLikelihood(corpus))
-    lp = float(model.logPerplexity(corpus))
+    lp = -ll / tokens if tokens else None
     return spark.createDataFrame(
         [(n, ll, ll / n if n else None, lp)],
         "n_documents BIGINT, log_likelihood DOUBLE, mean_doc_log_likelihood DOUBLE, log_perplexity DOUBLE",

@@ -1,3 +1,4 @@
+import math
 import os
 
 import pytest
@@ -74,6 +75,15 @@ def test_topics_and_fit(spark, odd_dir):
     assert fit.n_documents > 0 and fit.log_likelihood < 0 and fit.log_perplexity > 0
 
 
+def test_documents_are_inferred_once_for_likelihood_and_perplexity(spark, tmp_path, monkeypatch):
+    # Made-up posts of five tokens in all.
+    rows = spark.createDataFrame([(1, "apple pear apple"), (2, "iron zinc")], "post_id long, text string")
+    rows.selectExpr("post_id", "current_timestamp() AS created_at", "current_timestamp() AS received_at", "1L AS user_id", "'en' AS lang", "text").write.parquet(str(tmp_path / "posts.parquet"))
+    monkeypatch.delattr("pyspark.ml.clustering.LDAModel.logPerplexity")
+    fit = ps.topic_fit(spark, str(tmp_path), k=2, max_iter=2).first()
+    assert fit.n_documents == 2 and math.isclose(fit.log_perplexity, -fit.log_likelihood / 5)
+
+
 def test_streams_read_a_folder_of_files_as_they_read_one_file(spark, sf001, tmp_path):
     posts = spark.read.parquet(os.path.join(sf001, "posts.parquet"))
     posts.repartition(3).write.parquet(str(tmp_path / "posts.parquet"))
