@@ -2,39 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.operators.products import PER_BLOCK, Block, block_products, largest, products
+from tablecraft.session import checkpointed
 
-def shared_products(cells: DataFrame, per_block: int = 1000) -> DataFrame:
-    """For every two items with a user in common, ``a < b`` and the sum of the products of their values.
 
-    ``cells(user, item, value)`` has one row for each user and item. A user with
-    n items gives n * (n - 1) / 2 products, so items of an active user are dealt
-    into blocks of about ``per_block``, and each pair of blocks is a join key of
-    its own: no user decides how long a task takes. Products are summed before
-    they are shuffled.
-    """
-    blocks = cells.groupBy("user").agg(F.ceil(F.count(F.lit(1)) / per_block).alias("blocks"))
-    dealt = cells.join(blocks, "user").withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")))
-    first = dealt.select("user", F.col("item").alias("x"), F.col("value").alias("v"), F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
-    second = dealt.select("user", F.col("item").alias("y"), F.col("value").alias("w"), F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("i"), F.col("own").alias("j"))
-    pairs = first.join(second, ["user", "i", "j"]).where("i < j or x < y")
-    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.sum(F.col("v") * F.col("w")).alias("product"))
+def rounded(values: np.ndarray, digits: int) -> np.ndarray:
+    """``values``, none negative, rounded half up in decimal, as SQL's ``round`` does."""
+    scaled = values * 10.0**digits
+    whole = np.floor(scaled)
+    out = (whole + (scaled - whole >= 0.5)) / 10.0**digits
+    # Close to a half the binary product can't tell; the decimal digits can.
+    close = np.flatnonzero(np.abs(scaled - whole - 0.5) < 1e-6)
+    if len(close):
+        some, back = np.unique(values[close], return_inverse=True)
+        unit = Decimal(1).scaleb(-digits)
+        out[close] = np.array([float(Decimal(repr(float(v))).quantize(unit, ROUND_HALF_UP)) for v in some])[back]
+    return out
 
 
-def similar_items(cells: DataFrame, k: int = 10, digits: int = 9, per_block: int = 1000) -> DataFrame:
+def similar_items(cells: DataFrame, k: int = 10, digits: int = 9, per_block: int = PER_BLOCK) -> DataFrame:
     """The ``k`` items with the highest cosine similarity to each item, among those that share a user.
 
-    Returns ``item``, ``position`` from 1, ``similar`` and ``similarity``, rounded
+    ``cells(user, item, value)`` has one row for each user and item. Returns
+    ``item``, ``position`` from 1, ``similar`` and ``similarity``, rounded
     to ``digits`` before ranking; ties go to the smaller id.
+
+    A user with n items makes n * (n - 1) / 2 pairs. They are added up inside
+    tasks, for a block of items with another block of about ``per_block``
+    cells, and only the best ``k`` of each item and block are shuffled.
     """
-    lengths = cells.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"))
-    shared = shared_products(cells, per_block)
-    for side in ("a", "b"):
-        shared = shared.join(lengths.select(F.col("item").alias(side), F.col("length").alias(f"length_{side}")), side)
-    shared = shared.select("a", "b", F.round(F.col("product") / (F.col("length_a") * F.col("length_b")), digits).alias("similarity"))
-    both = F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("similar")), F.struct(F.col("b").alias("item"), F.col("a").alias("similar")))
+
+    def neighbours(left: Block, right: Block) -> Iterator[pd.DataFrame]:
+        length, other = left.lengths(), right.lengths()
+        for row, col, total in products(left, right):
+            apart = np.flatnonzero(left.ids[row] != right.ids[col])
+            row, col = row[apart], col[apart]
+            score = total[apart] / (length[row] * other[col])
+            best, similarity = largest(row, score, right.ids[col], k, 10.0**-digits, lambda s: rounded(s, digits))
+            yield pd.DataFrame({"item": left.ids[row[best]], "similar": right.ids[col[best]], "similarity": similarity})
+
+    cells = cells.where("item is not null").select("user", "item", "value").transform(checkpointed)
+    # A value without a user counts in its item's length, but meets no other.
+    left = cells.select(F.coalesce("user", F.lit(-(2**63))).alias("mid"), F.col("item").alias("row"), "value")
+    right = cells.select(F.coalesce("user", F.lit(2**63 - 1)).alias("mid"), F.col("item").alias("col"), "value")
+    found = block_products(left, right, neighbours, "item bigint, similar bigint, similarity double", per_block)
     best = Window.partitionBy("item").orderBy(F.col("similarity").desc(), "similar")
-    ranked = shared.select(F.inline(both), "similarity").withColumn("position", F.row_number().over(best))
+    ranked = found.withColumn("position", F.row_number().over(best))
     return ranked.where(F.col("position") <= k).select("item", "position", "similar", "similarity")
