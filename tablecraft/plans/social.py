@@ -289,12 +289,7 @@ FROM e LEFT JOIN people a ON a.person_id = e.src LEFT JOIN people b ON b.person_
 
 def friend_suggestions(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` people whom most of those followed by a person follow, and the person doesn't yet."""
-    follows = _follows(spark, base_dir)
-    second = follows.select(F.col("src").alias("dst"), F.col("dst").alias("suggested_id"))
-    common = follows.join(second, "dst").where(F.col("src") != F.col("suggested_id")).groupBy("src", "suggested_id").agg(F.count(F.lit(1)).alias("n_common"))
-    new = common.join(follows.withColumnRenamed("dst", "suggested_id"), ["src", "suggested_id"], "left_anti")
-    order = Window.partitionBy("src").orderBy(F.col("n_common").desc(), "suggested_id")
-    best = new.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+    best = graph.common_links(_follows(spark, base_dir), n).withColumnRenamed("dst", "suggested_id")
     names = read_table(spark, base_dir, "people").select(F.col("person_id").alias("suggested_id"), F.col("name").alias("suggested_name"))
     return best.join(names, "suggested_id", "left").select(F.col("src").alias("person_id"), "position", "suggested_id", "suggested_name", "n_common")
 
