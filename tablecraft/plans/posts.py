@@ -6,6 +6,10 @@ The streaming jobs over the same feed live in :mod:`tablecraft.streaming.posts`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import text as tx
 from tablecraft.operators import relational as rel
+from tablecraft.operators.products import Block, block_products, products
 from tablecraft.plans.messages import learn_vocabulary
 from tablecraft.session import checkpointed
 from tablecraft.sources.tables import read_table
@@ -104,9 +109,19 @@ def hashtag_audience(spark: SparkSession, base_dir: str) -> DataFrame:
     uses = words.where(F.col("tag").startswith("#")).groupBy("tag", "user_id").agg(F.count_distinct("post_id").alias("n"))
     # Each post has one author, so an author's counts add up to the tag's.
     totals = uses.groupBy("tag").agg(F.sum("n").alias("n_posts"), F.count("user_id").alias("n_authors"))
-    follows = read_table(spark, base_dir, "friendships").where("src <> dst").select("src", F.col("dst").alias("user_id")).distinct()
-    reached = uses.select("tag", "user_id").join(follows, "user_id").select("tag", "src").distinct()
-    audience = reached.groupBy("tag").agg(F.count(F.lit(1)).alias("audience"))
+    follows = read_table(spark, base_dir, "friendships").where("src <> dst").select(F.col("dst").alias("mid"), F.col("src").alias("col")).distinct()
+    tags = rel.with_row_index(totals.select("tag"), ["tag"], "row").select("tag", "row").transform(checkpointed)
+    authors = uses.where("user_id is not null").join(tags, "tag").select("row", F.col("user_id").alias("mid"))
+
+    def reached(left: Block, right: Block) -> Iterator[pd.DataFrame]:
+        for row, _, _ in products(left, right):
+            tag, n = np.unique(row, return_counts=True)
+            yield pd.DataFrame({"row": left.ids[tag], "n": n})
+
+    # A popular author's followers are met once for each tag, inside a task; only counts leave it.
+    one = F.lit(1.0).alias("value")
+    met = block_products(authors.select("*", one).transform(checkpointed), follows.select("*", one).transform(checkpointed), reached, "row bigint, n bigint")
+    audience = met.groupBy("row").agg(F.sum("n").alias("audience")).join(tags, "row").select("tag", "audience")
     return totals.join(audience, "tag", "left").fillna(0, "audience")
 
 

@@ -109,3 +109,12 @@ def test_windows_are_sums_of_fewer_panes(spark, sf001):
     panes, windows = st.windowed_counts(tags, "tag", "5 seconds"), st.windowed_counts(tags, "tag", "15 seconds", "10 seconds")
     assert sorted(map(tuple, st.sliding_from_panes(panes, "tag", "15 seconds", "10 seconds").collect())) == sorted(map(tuple, windows.collect()))
     assert panes.count() < windows.count()
+
+
+def test_audience_of_a_popular_author_with_many_tags(spark, tmp_path):
+    posts = [(t, 1, f"#t{t} #all #all") for t in range(50)] + [(50, 2, "#all #lone"), (51, 3, "#none"), (52, 1, None)]
+    spark.createDataFrame(posts, "post_id long, user_id long, text string").write.parquet(str(tmp_path / "posts.parquet"))
+    follows = [(f, 1) for f in range(2, 1000)] + [(f, 2) for f in range(900, 1100)] + [(2, 2), (900, 2)]
+    spark.createDataFrame(follows, "src long, dst long").write.parquet(str(tmp_path / "friendships.parquet"))
+    found = {r.tag: (r.n_posts, r.n_authors, r.audience) for r in ps.hashtag_audience(spark, str(tmp_path)).collect()}
+    assert found == {f"#t{t}": (1, 1, 998) for t in range(50)} | {"#all": (51, 2, 1098), "#lone": (1, 1, 200), "#none": (1, 1, 0)}
