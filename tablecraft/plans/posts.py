@@ -10,14 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions import text as tx
 from tablecraft.operators import relational as rel
 from tablecraft.operators.products import Block, block_products, products
+from tablecraft.operators.topics import learn_topics
 from tablecraft.plans.messages import learn_vocabulary
 from tablecraft.session import checkpointed
 from tablecraft.sources.tables import read_table
@@ -50,55 +49,34 @@ FROM posts
 """
 
 
-def _post_corpus(spark: SparkSession, base_dir: str, vocab_size: int | None):
+def _post_terms(spark: SparkSession, base_dir: str, vocab_size: int | None) -> DataFrame:
+    """How often each distinct post holds each term, stop words removed; only the ``vocab_size`` commonest terms if given."""
     posts = _posts(spark, base_dir).select("post_id", "text").distinct()
-    toks = posts.select(
-        "post_id", tx.remove_stop_words(tx.word_tokens(F.col("text"))).alias("tokens")
-    ).filter(F.size("tokens") > 0)
-    vocab = learn_vocabulary(toks, vocab_size, id_col="post_id")
-    # The topic model holds a weight for every term on the driver, so the terms fit there too.
-    terms = [r["term"] for r in vocab.orderBy("term_index").collect()]
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-    corpus = cv.transform(toks).select("post_id", "features").transform(checkpointed)
-    return corpus, terms
-
-
-def _fit_topics(spark, base_dir, k, max_iter, vocab_size, seed):
-    corpus, terms = _post_corpus(spark, base_dir, vocab_size)
-    model = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, seed=seed).fit(corpus)
-    return model, corpus, terms
+    # Posts of one id may differ in their text.
+    doc = F.concat_ws(":", "post_id", F.xxhash64("text")).alias("doc")
+    toks = posts.select(doc, tx.remove_stop_words(tx.word_tokens(F.col("text"))).alias("tokens")).repartition("doc")
+    cells = toks.select("doc", F.explode("tokens").alias("term")).groupBy("doc", "term").agg(F.count(F.lit(1)).alias("n"))
+    if vocab_size is None:
+        return cells
+    return cells.join(learn_vocabulary(toks, vocab_size, id_col="doc").select("term"), "term")
 
 
 def post_topics(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 20,
                 n_terms: int = 10, vocab_size: int | None = None, seed: int = TOPIC_SEED) -> DataFrame:
     """Fit a ``k``-topic LDA model over post texts (stop words removed) and list
     the ``n_terms`` weightiest terms of each topic."""
-    model, _, terms = _fit_topics(spark, base_dir, k, max_iter, vocab_size, seed)
-    vocab = spark.createDataFrame(list(enumerate(terms)), "term_index INT, term STRING")
-    topics = model.describeTopics(n_terms).select(
-        F.col("topic").cast("int"),
-        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
-    )
-    return topics.join(F.broadcast(vocab), F.col("tw.termIndices") == F.col("term_index")).select(
-        "topic",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        "term",
-        F.col("tw.termWeights").alias("weight"),
-    )
+    return learn_topics(_post_terms(spark, base_dir, vocab_size), k, max_iter, seed).top_terms(n_terms, shares=True)
 
 
 def topic_fit(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 20,
               vocab_size: int | None = None, seed: int = TOPIC_SEED) -> DataFrame:
     """Log likelihood, mean per-document log likelihood and log perplexity of
     a fitted topic model on the post corpus."""
-    model, corpus, _ = _fit_topics(spark, base_dir, k, max_iter, vocab_size, seed)
-    count = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda total, x: total + x)
-    n, tokens = corpus.agg(F.count(F.lit(1)), F.sum(count)).first()
-    # Perplexity is the likelihood per token; the model would infer all documents anew for it.
-    ll = float(model.logLikelihood(corpus))
-    lp = -ll / tokens if tokens else None
+    model = learn_topics(_post_terms(spark, base_dir, vocab_size), k, max_iter, seed)
+    n, tokens = model.documents.agg(F.count(F.lit(1)), F.sum("n")).first()
+    ll = model.likelihood
     return spark.createDataFrame(
-        [(n, ll, ll / n if n else None, lp)],
+        [(n, ll, ll / n if n else None, -ll / tokens if tokens else None)],
         "n_documents BIGINT, log_likelihood DOUBLE, mean_doc_log_likelihood DOUBLE, log_perplexity DOUBLE",
     )
 

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+from tablecraft.operators import topics
 from tablecraft.operators.topics import learn_topics
 from tablecraft.plans.topics import document_terms, topic_workflow
 
@@ -33,3 +34,20 @@ def test_every_document_gets_a_topic_and_its_terms(spark, tmp_path):
     assert all(0.2 <= r.share <= 1 and 0 <= r.topic < 5 and len(r.topic_terms) == 7 for r in rows)
     report = spark.read.parquet(str(tmp_path / "out" / "corpus")).first()
     assert (report.n_documents, report.n_terms, report.n_tokens) == (5, 7, 19) and report.mean_log_likelihood < 0
+
+
+def test_blocks_and_slices_add_up_to_one_model(spark, monkeypatch, tmp_path):
+    rng = random.Random(2)
+    rows = [(str(i), w, n) for i in range(60) for w, n in Counter(f"{'ab'[i % 2]}{rng.randrange(30)}" for _ in range(20)).items()]
+    cells = spark.createDataFrame(rows, "doc string, term string, n long").repartition(3).persist()
+    one = learn_topics(cells, k=3, rounds=4)
+    assert math.isclose(one.likelihood, one.log_likelihood(cells), rel_tol=1e-5)
+    assert one.documents.selectExpr("sum(n)").first()[0] == 60 * 20
+    monkeypatch.setattr(topics, "PER_BLOCK", 40)
+    monkeypatch.setattr(topics, "work_dir", lambda *_: str(tmp_path / "model"))
+    many = learn_topics(cells, k=3, rounds=4)
+    assert len(list((tmp_path / "model" / "blocks").glob("block=*"))) > 1 < len(list((tmp_path / "model" / "terms").glob("slice=*")))
+    # Only the latest weights stay on disk, and no table of all pairs of a document and a term.
+    assert [p.name for p in (tmp_path / "model").glob("round-*")] == ["round-5"]
+    pairs = [sorted(map(tuple, m.terms.collect())) for m in (one, many)]
+    assert all(a[0] == b[0] and all(math.isclose(x, y, rel_tol=1e-3, abs_tol=1e-3) for x, y in zip(a[1:], b[1:])) for a, b in zip(*pairs, strict=True))
