@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import grade, valid_star_rating
 from tablecraft.operators import relational as rel
+from tablecraft.operators.factors import best_items
 from tablecraft.operators.similarity import similar_items
 from tablecraft.session import checkpointed, work_dir
 from tablecraft.sources.tables import SCHEMAS, read_table
@@ -239,21 +240,21 @@ class Recommender:
 
     def best(self, n: int, users: DataFrame | None = None) -> DataFrame:
         """The top ``n`` movies of every user, or of each ``user_id`` in ``users``."""
-        if users is None:
-            found = self.model.recommendForAllUsers(n)
-        else:
-            found = self.model.recommendForUserSubset(self.users.join(users.select("user_id").distinct(), "user_id"), n)
-        rows = found.select("user", F.posexplode("recommendations").alias("place", "rec")).select("user", "place", "rec.movie", "rec.rating")
+        factors = self.model.userFactors
+        if users is not None:
+            asked = self.users.join(users.select("user_id").distinct(), "user_id").select(F.col("user").alias("id"))
+            factors = factors.join(asked, "id")
+        rows = best_items(factors, self.model.itemFactors, n).withColumnRenamed("item", "movie")
         return rows.join(self.users, "user").join(self.movies, "movie").select(
-            "user_id", (F.col("place") + 1).cast("int").alias("position"), "movie_id", F.col("rating").cast("double").alias("score")
+            "user_id", (F.col("place") + 1).cast("int").alias("position"), "movie_id", F.col("score").cast("double").alias("score")
         )
 
 
 def movie_recommendations(spark: SparkSession, base_dir: str, n: int = 6) -> DataFrame:
     """Top ``n`` movies per user from a rank-20 factorisation of all valid ratings.
 
-    Rated movies are not excluded. ``recommendForAllUsers`` scores users
-    against items block by block and keeps a bounded top-n per user.
+    Rated movies are not excluded. Movies that cannot reach a user's top ``n``
+    are not scored.
     """
     train = _ratings(spark, base_dir).filter(valid_star_rating(F.col("rating")))
     return Recommender(train.select("user_id", "movie_id", "rating")).best(n)
