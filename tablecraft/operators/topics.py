@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.operators.relational import hash_unit
-from tablecraft.session import work_dir
+from tablecraft.session import shuffles_removed, work_dir
 
 #: Pairs of a document and a term that a block holds, unless one document has more.
 PER_BLOCK = 4_000_000
@@ -81,7 +81,7 @@ def _numbers(value: pa.Scalar, kind: str) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), kind)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], per_block: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``doc``, ``start``, ``terms`` and ``counts`` as blocks of one row each."""
     part, held, size, made = TaskContext.get().partitionId(), [], 0, 0
 
@@ -100,7 +100,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(0, batch.num_rows, 100):
             held.append(batch.slice(i, 100))
             size += pc.sum(pc.list_value_length(held[-1]["terms"])).as_py()
-            if size >= PER_BLOCK:
+            if size >= per_block:
                 yield block()
                 held, size, made = [], 0, made + 1
     if size:
@@ -222,7 +222,8 @@ def _packed(cells: DataFrame, k: int, seed: int, smooth_documents: float, smooth
     docs = cells.where("doc is not null and term is not null").groupBy("doc").agg(pairs)
     rows = docs.select("doc", F.floor(hash_unit(["doc"], seed) * k).cast("int").alias("start"), F.col("pairs.term").alias("terms"), F.col("pairs.n").alias("counts"))
     schema = "block string, docs array<string>, start binary, lengths binary, at binary, counts binary, terms array<string>"
-    rows.mapInArrow(_pack, schema).write.partitionBy("block").parquet(f"{folder}/blocks")
+    per_block = PER_BLOCK
+    rows.mapInArrow(lambda batches: _pack(batches, per_block), schema).write.partitionBy("block").parquet(f"{folder}/blocks")
     blocks = spark.read.schema(schema).parquet(f"{folder}/blocks")
     sizes = dict(map(tuple, blocks.select("block", F.size("terms")).collect()))
     # What all blocks add to a slice meets in one task.
@@ -246,8 +247,14 @@ def learn_topics(cells: DataFrame, k: int = 5, rounds: int = 20, seed: int = 7,
     its document and its term, and adds them up for both. ``cells`` is read once
     and packed into blocks of whole documents in the checkpoint folder, so a
     round shuffles only the weights of each block's terms. The driver sees ``k``
-    sums. The weights of a round are removed once the next ones are written.
+    sums. The weights of a round are removed once the next ones are written, and
+    so are its shuffle files.
     """
+    with shuffles_removed(cells.sparkSession):
+        return _learn(cells, k, rounds, seed, smooth_documents, smooth_terms)
+
+
+def _learn(cells: DataFrame, k: int, rounds: int, seed: int, smooth_documents: float, smooth_terms: float) -> TopicModel:
     spark, state = cells.sparkSession, _packed(cells, k, seed, smooth_documents, smooth_terms)
     blocks = list(range(len(state.blocks)))
 

@@ -38,11 +38,11 @@ def test_every_document_gets_a_topic_and_its_terms(spark, tmp_path):
 
 def test_blocks_and_slices_add_up_to_one_model(spark, monkeypatch, tmp_path):
     rng = random.Random(2)
-    rows = [(str(i), w, n) for i in range(60) for w, n in Counter(f"{'ab'[i % 2]}{rng.randrange(30)}" for _ in range(20)).items()]
+    rows = [(str(i), w, n) for i in range(300) for w, n in Counter(f"{'ab'[i % 2]}{rng.randrange(30)}" for _ in range(20)).items()]
     cells = spark.createDataFrame(rows, "doc string, term string, n long").repartition(3).persist()
     one = learn_topics(cells, k=3, rounds=4)
     assert math.isclose(one.likelihood, one.log_likelihood(cells), rel_tol=1e-5)
-    assert one.documents.selectExpr("sum(n)").first()[0] == 60 * 20
+    assert one.documents.selectExpr("sum(n)").first()[0] == 300 * 20
     monkeypatch.setattr(topics, "PER_BLOCK", 40)
     monkeypatch.setattr(topics, "work_dir", lambda *_: str(tmp_path / "model"))
     many = learn_topics(cells, k=3, rounds=4)
