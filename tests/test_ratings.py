@@ -108,3 +108,10 @@ def test_recommendations_for_ids_of_more_than_32_bits(spark):
     asked = spark.createDataFrame([(far + 3,), (5,)], "user_id long")
     assert sorted(r.position for r in model.best(3, asked).collect()) == [1, 2, 3]
     assert model.predicted(spark.createDataFrame([(far, -far - 1, 3.0), (1, 1, 3.0)], "user_id long, movie_id long, rating double")).count() == 1
+
+
+def test_workflow_writes_the_best_movies_without_scoring_all(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.delattr("pyspark.ml.recommendation.ALSModel.recommendForAllUsers")
+    rt.recommender_workflow(spark, sf001, out_dir=str(tmp_path / "best"))
+    written = spark.read.parquet(str(tmp_path / "best"))
+    assert written.count() == 6 * written.select("user_id").distinct().count() > 0
