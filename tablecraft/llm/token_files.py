@@ -11,12 +11,13 @@ the tables, and ``MAGIC``.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 import uuid
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 BLOCK = 1024
 MAGIC = b"PFORIDS1"
@@ -34,6 +36,8 @@ HEAD = struct.Struct("<IBHH")
 TAIL = struct.Struct("<QQQQ8s")
 #: Distinct words whose ids a worker remembers before it starts anew.
 REMEMBERED = 600_000
+#: Code points whose UTF-8 has every byte that can occur.
+SAMPLE = [*range(0x800), *range(0x800, 0xD800, 0x800), *range(0xE000, 0x110000, 0x1000)]
 #: Ids that a reader holds at once, but for documents that are longer.
 AT_ONCE = 1 << 20
 
@@ -71,46 +75,76 @@ def unpack_block(data: memoryview) -> tuple[np.ndarray, int]:
     return values[:count], end + 6 * exceptions
 
 
+def latin_pieces() -> re.Pattern:
+    """What the usual split pattern of byte-level tokenizers finds in texts of Latin-1."""
+    letter, number, blank = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+    signs = f" ?[{letter}]+|'(?:[stmd]|re|ve|ll)| ?[{number}]+| ?[^{blank}{letter}{number}]+"
+    return re.compile(f"{signs}|[{blank}]+(?![^{blank}])|[{blank}]+")
+
+
+def is_latin(text: str) -> bool:
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 class WordEncoder(dict):
     """Encodes texts with a byte-level tokenizer and remembers the ids of words seen before.
 
     Such a tokenizer starts a new piece at a blank between two other signs, so
-    the ids of the parts of a text cut there are those of the whole text.
+    the ids of the parts of a text cut there are those of the whole text. With
+    the usual split pattern, texts in Latin-1 are cut into pieces at once, and
+    the tokenizer's model merges each new piece.
     """
 
     CUT = re.compile(r"(?<=\S)(?= \S)")
+    PIECE = latin_pieces()
 
     def __init__(self, model: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
         # The strings of special tokens in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
-
-    def _some(self, texts: list[str]) -> Iterator[bytes]:
-        parts = [self.CUT.split(t) if t else [] for t in texts]
+        given = json.loads(model)
+        split = given.get("pre_tokenizer") or {}
+        self.usual = (
+            (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space")) == ("ByteLevel", True, False)
+            and not any(given.get(k) for k in ("normalizer", "truncation", "padding"))
+            and all(t["special"] for t in given.get("added_tokens", []))
+        )
+        # Both are made anew at each access.
+        self.model, self.split = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        alone = ByteLevel(add_prefix_space=False, use_regex=False)
+        #: The sign that stands for each byte in the model.
+        self.signs = {b: sign for c in map(chr, SAMPLE) for b, sign in zip(c.encode(), alone.pre_tokenize_str(c)[0][0])}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._new(word)
+        if len(word) < 64:
+            self[word] = found
+        return found
+
+    def _new(self, word: str) -> bytes:
+        if not self.usual:
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if is_latin(word):
+            pieces = self.PIECE.findall(word)
+        else:
+            pieces = [word[start:end] for _, (start, end) in self.split.pre_tokenize_str(word)]
+        if len(pieces) > 1:
+            return b"".join(map(self.__getitem__, pieces))
+        signs = word.encode().decode("latin-1").translate(self.signs)
+        return array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if not text:
+            return b""
         if len(self) >= REMEMBERED:
             self.clear()
-        new = list({w for words in parts for w in words if w not in self})
-        self.update(zip(new, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        for words in parts:
-            yield b"".join(map(self.__getitem__, words))
-        for w in new:
-            if len(w) >= 64:
-                del self[w]
-
-    def encode(self, texts: Iterable[str | None], at_once: int = 1_000_000) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers.
-
-        New words are encoded together, for about ``at_once`` characters of texts at a time.
-        """
-        some, size = [], 0
-        for t in texts:
-            some.append(t or "")
-            size += len(some[-1])
-            if size >= at_once:
-                yield from self._some(some)
-                some, size = [], 0
-        yield from self._some(some)
+        words = self.PIECE.findall(text) if self.usual and is_latin(text) else self.CUT.split(text)
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -225,8 +259,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         with TokenFile(f"{folder}/{name}") as out:
             for batch in [first], batches:
                 for b in batch:
-                    for doc_id, ids in zip(b["doc_id"], own.encode(t.as_py() for t in b["text"])):
-                        out.add(doc_id.as_py(), ids + end)
+                    for doc_id, text in zip(b["doc_id"], b["text"]):
+                        out.add(doc_id.as_py(), own.encode(text.as_py()) + end)
             yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "ids": out.finish()}])
 
     rows = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text").orderBy("doc_id", F.xxhash64("text"))

@@ -1,4 +1,6 @@
+import json
 import os
+import random
 from array import array
 
 import numpy as np
@@ -43,6 +45,35 @@ def test_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     assert all(name == "files" or name.endswith(".ids") or name.endswith(".crc") for name in os.listdir(tmp_path / "out"))
 
 
+def test_words_have_the_ids_that_the_tokenizer_gives_their_text():
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        model = f.read()
+    whole, words = Tokenizer.from_str(model), token_files.WordEncoder(model)
+    whole.encode_special_tokens = True
+    # Made-up texts of signs at which a piece may end.
+    rng, latin = random.Random(5), [chr(i) for i in range(256)] + list("   '''stmdrevl\n\n")
+    for signs in latin, latin + list("名前ж٣Ⅷ🙂 ’"):
+        for _ in range(5000):
+            text = "".join(rng.choices(signs, k=rng.randint(1, 30)))
+            assert words.encode(text) == array("I", whole.encode(text, add_special_tokens=False).ids).tobytes(), text
+
+
+def test_new_words_are_merged_without_the_steps_for_whole_texts():
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        words = token_files.WordEncoder(f.read())
+    want = array("I", words.tokenizer.encode("The façade, unseen", add_special_tokens=False).ids).tobytes()
+    words.tokenizer = None
+    assert words.encode("The façade, unseen") == want
+
+
+def test_a_tokenizer_that_changes_texts_first_sees_whole_words():
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        model = json.loads(f.read())
+    model["normalizer"] = {"type": "Lowercase"}
+    own = token_files.WordEncoder(json.dumps(model))
+    assert own.encode("Some WORDS") == own.encode("some words") != b""
+
+
 def test_no_documents(spark, tmp_path):
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"))
     assert token_files.read_token_files(spark, str(tmp_path / "none")).collect() == []
