@@ -14,8 +14,25 @@ from pyspark.sql import functions as F
 from tablecraft.operators.relational import with_row_index
 from tablecraft.session import work_dir
 
-#: Items that are multiplied at a time, and users.
-ITEMS, USERS = 4096, 4096
+#: Items in a block that is read at a time, and users that a task searches for together.
+ITEMS, USERS = 4096, 32_768
+#: Users and items that are multiplied at a time; their products stay in a core's cache.
+TILE = 512, 1024
+
+
+def merged(scores: np.ndarray, found: np.ndarray, rows: np.ndarray, ids: np.ndarray, products: np.ndarray) -> None:
+    """Put each of ``products``, of the user in ``rows`` with the item in ``ids``, among the user's best where it belongs.
+
+    ``rows`` ascends. A row of ``scores`` descends, and ``found`` has its items.
+    """
+    n = scores.shape[1]
+    changed, row = np.unique(rows, return_inverse=True)
+    row = np.concatenate([np.repeat(np.arange(len(changed)), n), row])
+    both, items = np.concatenate([scores[changed].ravel(), products]), np.concatenate([found[changed].ravel(), ids])
+    order = np.lexsort((-both, row))
+    starts = np.searchsorted(row[order], np.arange(len(changed)))
+    best = order[starts[:, None] + np.arange(n)]
+    scores[changed], found[changed] = both[best], items[best]
 
 
 def best_items(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
@@ -36,6 +53,7 @@ def best_items(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
     def best(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         store, place = fs.FileSystem.from_uri(folder)
         lengths = np.linalg.norm(factors, axis=1)
+        space = np.empty(TILE[0] * max(ITEMS, TILE[1]), np.float32)
         found, scores = np.full((len(factors), n), -1, np.int32), np.full((len(factors), n), -np.inf, np.float32)
         for b in range(blocks):
             table = pq.read_table(f"{place}/block={b}", filesystem=store)
@@ -45,24 +63,41 @@ def best_items(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
             open_ = np.flatnonzero(lengths * np.linalg.norm(other, axis=1).max() * 1.0001 + 1e-6 >= scores[:, -1])
             if not len(open_):
                 break
-            products = factors[open_] @ other.T
-            better = products.max(axis=1) > scores[open_, -1]
-            rows, products = open_[better], products[better]
-            top = np.argpartition(-products, min(n, len(ids)) - 1, axis=1)[:, :n]
-            both = np.hstack([scores[rows], np.take_along_axis(products, top, 1)])
-            order = np.argsort(-both, axis=1, kind="stable")[:, :n]
-            scores[rows] = np.take_along_axis(both, order, 1)
-            found[rows] = np.take_along_axis(np.hstack([found[rows], ids[top]]), order, 1)
+            for i in range(0, len(open_), TILE[0]):
+                rows = open_[i : i + TILE[0]]
+                some = factors[rows]
+                width = TILE[1] if b else len(ids)
+                for j in range(0, len(ids), width):
+                    part = other[j : j + width]
+                    products = np.matmul(some, part.T, out=space[: len(rows) * len(part)].reshape(len(rows), -1))
+                    if b:
+                        row, column = np.divmod(np.flatnonzero(products > scores[rows, -1:]), len(part))
+                    else:
+                        column = np.argpartition(-products, min(n, len(ids)) - 1, axis=1)[:, :n].ravel()
+                        row = np.repeat(np.arange(len(rows)), min(n, len(ids)))
+                    if len(row):
+                        merged(scores, found, rows[row], ids[j + column], products[row, column])
         return found, scores
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, USERS):
-                part = batch.slice(i, USERS)
-                found, scores = best(part["features"].flatten().to_numpy().reshape(part.num_rows, -1))
-                row, place = np.nonzero(found >= 0)
-                data = [part["id"].to_numpy()[row], place.astype(np.int32), found[row, place], scores[row, place]]
-                yield pa.RecordBatch.from_arrays([pa.array(d) for d in data], names=["user", "place", "item", "score"])
+        for part in in_groups(batches):
+            found, scores = best(part["features"].combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1))
+            row, place = np.nonzero(found >= 0)
+            data = [part["id"].to_numpy()[row], place.astype(np.int32), found[row, place], scores[row, place]]
+            yield from pa.table([pa.array(d) for d in data], names=["user", "place", "item", "score"]).to_batches(max_chunksize=100_000)
 
     spread = users.select("id", "features").repartition(3 * users.sparkSession.sparkContext.defaultParallelism, "id")
     return spread.mapInArrow(search, "user int, place int, item int, score float")
+
+
+def in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of at least ``USERS`` rows, but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= USERS:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)

@@ -1,3 +1,6 @@
+import uuid
+from types import SimpleNamespace
+
 import numpy as np
 
 from tablecraft.operators import factors
@@ -24,3 +27,32 @@ def test_work_skips_items_too_short_to_be_among_the_best(spark, monkeypatch, tmp
     for b in (2, 3):
         (tmp_path / "items" / f"block={b}").rename(tmp_path / f"away-{b}")
     assert [r.item for r in found.orderBy("place").collect()] == [0, 1, 2]
+
+
+def test_a_task_reads_the_items_once_for_all_its_users(spark, monkeypatch, tmp_path):
+    read, folder = factors.pq.read_table, str(tmp_path)
+
+    def counted(*args, **kwargs):
+        open(f"{folder}/{uuid.uuid4().hex}", "w").close()
+        return read(*args, **kwargs)
+
+    monkeypatch.setattr(factors, "pq", SimpleNamespace(read_table=counted))
+    users = spark.range(2400).selectExpr("cast(id as int) id", "array(float(1), float(id % 7)) features")
+    items = spark.range(50).selectExpr("cast(id as int) id", "array(float(id % 11), float(id)) features")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        assert len(factors.best_items(users, items, 2).collect()) == 4800
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(list(tmp_path.iterdir())) <= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_best_items_of_several_tiles(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    users, items = rng.normal(size=(50, 3)).astype("f4"), rng.normal(size=(200, 3)).astype("f4")
+    monkeypatch.setattr(factors, "ITEMS", 90)
+    monkeypatch.setattr(factors, "TILE", (2, 16))
+    tables = [spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(t)], "id int, features array<float>") for t in (users, items)]
+    found = {(r.user, r.place): r.item for r in factors.best_items(*tables, 20).collect()}
+    best = np.argsort(-(users @ items.T), axis=1)[:, :20]
+    assert found == {(u, p): best[u, p] for u in range(50) for p in range(20)}
